@@ -215,3 +215,320 @@ def fact_booking(spark: SparkSession, source_dir: str) -> DataFrame:
 def agg_revenue_daily_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).agg_revenue_daily_airline()
 
+
+
+# --------------------------------------------------------------------------
+# further revenue and activity reports
+
+
+def _with_airline(fact: DataFrame, flights: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Booking totals per ``keys`` + ``flight_id``, with the flight's current airline."""
+    per_flight = booking_totals(fact, keys + ["flight_id"])
+    return per_flight.join(flights.select("flight_id", "airline"), "flight_id", how)
+
+
+def route_revenue_report(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """Bookings, booked flights and euro revenue per origin-destination route."""
+    per_flight = booking_totals(fact, ["flight_id"])
+    j = per_flight.join(
+        flights.select("flight_id", "origin_airport_id", "destination_airport_id"), "flight_id"
+    )
+    g = j.groupBy("origin_airport_id", "destination_airport_id").agg(
+        F.sum("nb_bookings").cast("bigint").alias("nb_bookings"),
+        F.count(F.lit(1)).cast("bigint").alias("nb_flights"),
+        F.sum("eur_sum").alias("_sum"),
+    )
+    return g.select(
+        "origin_airport_id", "destination_airport_id", "nb_bookings", "nb_flights", money("_sum").alias("revenue_eur")
+    ).orderBy(F.desc("nb_bookings"), F.asc_nulls_last("origin_airport_id"), F.asc_nulls_last("destination_airport_id"))
+
+
+def airline_monthly_revenue_report(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per current airline (null for unknown flights) and booking month."""
+    per = booking_totals(fact, [month_text("booking_date").alias("month"), "flight_id"])
+    j = per.join(flights.select("flight_id", "airline"), "flight_id", "left")
+    g = j.groupBy("airline", "month").agg(
+        F.sum("nb_bookings").cast("bigint").alias("nb_bookings"),
+        F.sum("eur_sum").alias("_sum"),
+        F.sum("eur_n").alias("_n"),
+    )
+    return g.select(
+        "airline", "month", "nb_bookings", money("_sum").alias("revenue_eur"),
+        mean_half_up("_sum", "_n", 2).alias("avg_amount_eur"),
+    ).orderBy(F.asc_nulls_last("airline"), F.asc_nulls_last("month"))
+
+
+def passenger_value_report(fact: DataFrame) -> DataFrame:
+    """Per booking passenger: bookings, euro revenue, first and last booking date."""
+    g = fact.filter(F.col("passenger_id").isNotNull()).groupBy("passenger_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("nb_bookings"),
+        F.sum(F.col("amount_eur").cast("decimal(24,2)")).alias("_sum"),
+        F.min("booking_date").alias("first_booking_date"),
+        F.max("booking_date").alias("last_booking_date"),
+    )
+    return g.select(
+        "passenger_id", "nb_bookings", money("_sum").alias("revenue_eur"), "first_booking_date", "last_booking_date"
+    )
+
+
+def repeat_passenger_share_report(fact: DataFrame) -> DataFrame:
+    """Per booking month: booking passengers and the share who booked twice or more."""
+    per = (
+        fact.filter(F.col("passenger_id").isNotNull())
+        .groupBy(month_text("booking_date").alias("month"), "passenger_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    g = per.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("passengers"),
+        F.count(F.when(F.col("n") >= 2, 1)).cast("bigint").alias("repeat_passengers"),
+    )
+    return g.select(
+        "month", "passengers", "repeat_passengers",
+        (F.col("repeat_passengers") / F.col("passengers")).cast("double").alias("repeat_share"),
+    ).orderBy(F.asc_nulls_last("month"))
+
+
+# The four booking channels, one output column each; anything else is "other".
+BOOKING_CHANNELS = ("web", "mobile", "agency", "call_center")
+
+
+def channel_mix_by_airline_report(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """Bookings per current airline spread over the booking channels."""
+    per = fact.groupBy("flight_id").agg(
+        *[F.count(F.when(F.col("booking_channel") == c, 1)).alias(c) for c in BOOKING_CHANNELS],
+        F.count(F.lit(1)).alias("total"),
+    )
+    j = per.join(flights.select("flight_id", "airline"), "flight_id", "left")
+    g = j.groupBy("airline").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in BOOKING_CHANNELS],
+        F.sum("total").cast("bigint").alias("total"),
+    )
+    other = F.col("total") - sum((F.col(c) for c in BOOKING_CHANNELS), F.lit(0))
+    return g.select(
+        "airline", *BOOKING_CHANNELS, other.cast("bigint").alias("other_channel"), "total"
+    ).orderBy(F.desc("total"), F.asc_nulls_last("airline"))
+
+
+def seat_class_by_age_bracket_report(fact: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Cabin class mix inside each passenger age bracket, in percent of the bracket."""
+    per = fact.groupBy("passenger_id", "seat_class").agg(F.count(F.lit(1)).alias("n"))
+    j = per.join(passengers.select("passenger_id", "age_bracket"), "passenger_id")
+    g = j.groupBy("age_bracket", "seat_class").agg(F.sum("n").cast("bigint").alias("nb_bookings"))
+    bracket_total = F.sum("nb_bookings").over(Window.partitionBy("age_bracket"))
+    return g.select(
+        "age_bracket", "seat_class", "nb_bookings",
+        ratio_half_up("nb_bookings", bracket_total, 100, 1).alias("pct_of_bracket"),
+    ).orderBy("age_bracket", F.desc("nb_bookings"), F.asc_nulls_last("seat_class"))
+
+
+def revenue_by_nationality_report(fact: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Booking passengers, bookings and euro revenue per passenger nationality."""
+    per = booking_totals(fact, ["passenger_id"])
+    j = per.join(passengers.select("passenger_id", "nationality"), "passenger_id")
+    g = j.groupBy("nationality").agg(
+        F.count(F.lit(1)).cast("bigint").alias("nb_passengers"),
+        F.sum("nb_bookings").cast("bigint").alias("nb_bookings"),
+        F.sum("eur_sum").alias("_sum"),
+    )
+    return g.select("nationality", "nb_passengers", "nb_bookings", money("_sum").alias("revenue_eur")).orderBy(
+        F.desc("nb_bookings"), F.asc_nulls_last("nationality")
+    )
+
+
+def booking_lead_time_report(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """Days between booking and flight date, per airline."""
+    per = fact.groupBy("flight_id", "booking_date").agg(F.count(F.lit(1)).alias("n"))
+    j = per.join(flights.select("flight_id", "airline", "flight_date"), "flight_id")
+    lead = F.datediff("flight_date", "booking_date")
+    j = j.withColumn("lead", lead)
+    g = j.groupBy("airline").agg(
+        F.sum("n").cast("bigint").alias("nb_bookings"),
+        F.sum(F.col("lead") * F.col("n")).alias("_lead_sum"),
+        F.sum(F.when(F.col("lead").isNotNull(), F.col("n"))).alias("_lead_n"),
+        F.min("lead").cast("int").alias("min_lead_days"),
+        F.max("lead").cast("int").alias("max_lead_days"),
+        F.sum(F.when(F.col("lead") < 0, F.col("n")).otherwise(0)).cast("bigint").alias("negative_leads"),
+    )
+    return g.select(
+        "airline", "nb_bookings",
+        (F.col("_lead_sum") / F.col("_lead_n")).cast("double").alias("avg_lead_days"),
+        "min_lead_days", "max_lead_days", "negative_leads",
+    ).orderBy(F.asc_nulls_last("airline"))
+
+
+def _daily_airline_revenue(fact: DataFrame, flights: DataFrame, how: str) -> DataFrame:
+    j = _with_airline(fact, flights, ["booking_date"], how)
+    return j.groupBy("airline", "booking_date").agg(
+        F.sum("nb_bookings").alias("nb_bookings"), F.sum("eur_sum").alias("eur_sum")
+    )
+
+
+def daily_revenue_running_total_report(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """Daily euro revenue per airline and its running total since the first day.
+
+    The running sum is a window per airline over its booking days, so one
+    airline holds at most one row per day in a task.
+    """
+    g = _daily_airline_revenue(fact, flights, "left").withColumn(
+        "eur_sum", F.coalesce(F.col("eur_sum"), F.lit(0).cast("decimal(24,2)"))
+    )
+    w = Window.partitionBy("airline").orderBy("booking_date").rowsBetween(Window.unboundedPreceding, 0)
+    return g.select(
+        "airline", "booking_date", money("eur_sum").alias("revenue_eur"),
+        money(F.sum("eur_sum").over(w)).alias("running_revenue_eur"),
+    ).orderBy(F.asc_nulls_last("airline"), F.asc_nulls_last("booking_date"))
+
+
+def airline_daily_rank_report(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """Airlines ranked by euro revenue on every booking day; ties share a rank."""
+    g = _daily_airline_revenue(fact, flights, "inner").withColumn(
+        "eur_sum", F.coalesce(F.col("eur_sum"), F.lit(0).cast("decimal(24,2)"))
+    )
+    w = Window.partitionBy("booking_date").orderBy(F.desc("eur_sum"))
+    return g.select(
+        "booking_date", "airline", money("eur_sum").alias("revenue_eur"),
+        F.rank().over(w).cast("int").alias("revenue_rank"),
+    ).orderBy(F.asc_nulls_last("booking_date"), "revenue_rank", F.asc_nulls_last("airline"))
+
+
+def weekly_revenue_change_report(fact: DataFrame) -> DataFrame:
+    """Bookings and euro revenue per Monday-to-Sunday week, against the week before."""
+    week = F.date_sub("booking_date", F.weekday("booking_date"))
+    g = fact.filter(F.col("booking_date").isNotNull()).groupBy(week.alias("week_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("nb_bookings"),
+        F.coalesce(F.sum(F.col("amount_eur").cast("decimal(24,2)")), F.lit(0).cast("decimal(24,2)")).alias("_sum"),
+    )
+    prev = g.select(F.date_add("week_start", 7).alias("week_start"), F.col("_sum").alias("_prev"))
+    j = g.join(prev, "week_start", "left")
+    change = F.when(F.col("_prev") != 0, ratio_half_up(F.col("_sum") - F.col("_prev"), "_prev", 100, 1))
+    return j.select(
+        "week_start", "nb_bookings", money("_sum").alias("revenue_eur"),
+        money("_prev").alias("prev_revenue_eur"), change.alias("change_pct"),
+    ).orderBy("week_start")
+
+
+def signup_cohort_bookings_report(fact: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Per signup month: passengers, booking passengers, their bookings and revenue."""
+    per = booking_totals(fact, ["passenger_id"])
+    j = passengers.select("passenger_id", month_text("signup_date").alias("cohort")).join(
+        per, "passenger_id", "left"
+    )
+    g = j.groupBy("cohort").agg(
+        F.count(F.lit(1)).cast("bigint").alias("passengers"),
+        F.count("nb_bookings").cast("bigint").alias("booking_passengers"),
+        F.coalesce(F.sum("nb_bookings"), F.lit(0)).cast("bigint").alias("nb_bookings"),
+        F.coalesce(F.sum("eur_sum"), F.lit(0).cast("decimal(24,2)")).alias("_sum"),
+    )
+    return g.select(
+        "cohort", "passengers", "booking_passengers", "nb_bookings", money("_sum").alias("revenue_eur")
+    ).orderBy(F.asc_nulls_last("cohort"))
+
+
+def gender_mix_by_source_report(passengers: DataFrame) -> DataFrame:
+    """Passengers per source system and conformed gender label."""
+    return (
+        passengers.groupBy("source_system", "gender")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("passengers"))
+        .orderBy("source_system", F.asc_nulls_last("gender"))
+    )
+
+
+def top_booked_flights_report(fact: DataFrame, flights: DataFrame, limit: int = 20) -> DataFrame:
+    """Flights with the most bookings, with route, airline and euro revenue."""
+    per = booking_totals(fact, ["flight_id"])
+    j = per.join(
+        flights.select("flight_id", "airline", "origin_airport_id", "destination_airport_id", "flight_date"),
+        "flight_id",
+    )
+    return j.select(
+        "flight_id", "airline", "origin_airport_id", "destination_airport_id", "flight_date",
+        F.col("nb_bookings").cast("bigint").alias("nb_bookings"), money("eur_sum").alias("revenue_eur"),
+    ).orderBy(F.desc("nb_bookings"), "flight_id").limit(limit)
+
+
+def revenue_cube_report(fact: DataFrame) -> DataFrame:
+    """Bookings and euro revenue for every subset of currency, class and channel.
+
+    ``cube`` expands each row into the eight grouping sets before the
+    partial aggregation, so subtotals cost one shuffle of aggregated rows.
+    ``grouping_id`` tells a subtotal from a real null.
+    """
+    g = fact.cube("currency", "seat_class", "booking_channel").agg(
+        F.grouping_id().cast("bigint").alias("grouping_id"),
+        F.count(F.lit(1)).cast("bigint").alias("nb_bookings"),
+        F.sum(F.col("amount_eur").cast("decimal(24,2)")).alias("_sum"),
+    )
+    return g.select(
+        "currency", "seat_class", "booking_channel", "grouping_id", "nb_bookings", money("_sum").alias("revenue_eur")
+    ).orderBy("grouping_id", F.asc_nulls_last("currency"), F.asc_nulls_last("seat_class"),
+              F.asc_nulls_last("booking_channel"))
+
+
+def route_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return route_revenue_report(w.fact_booking(), w.silver_flights())
+
+
+def airline_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return airline_monthly_revenue_report(w.fact_booking(), w.silver_flights())
+
+
+def passenger_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return passenger_value_report(Warehouse(spark, source_dir).fact_booking())
+
+
+def repeat_passenger_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repeat_passenger_share_report(Warehouse(spark, source_dir).fact_booking())
+
+
+def channel_mix_by_airline(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return channel_mix_by_airline_report(w.fact_booking(), w.silver_flights())
+
+
+def seat_class_by_age_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return seat_class_by_age_bracket_report(w.fact_booking(), w.dim_passenger())
+
+
+def revenue_by_nationality(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return revenue_by_nationality_report(w.fact_booking(), w.silver_passengers())
+
+
+def booking_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return booking_lead_time_report(w.fact_booking(), w.silver_flights())
+
+
+def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return daily_revenue_running_total_report(w.fact_booking(), w.silver_flights())
+
+
+def airline_daily_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return airline_daily_rank_report(w.fact_booking(), w.silver_flights())
+
+
+def weekly_revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weekly_revenue_change_report(Warehouse(spark, source_dir).fact_booking())
+
+
+def signup_cohort_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return signup_cohort_bookings_report(w.fact_booking(), w.silver_passengers())
+
+
+def gender_mix_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gender_mix_by_source_report(Warehouse(spark, source_dir).silver_passengers())
+
+
+def top_booked_flights(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return top_booked_flights_report(w.fact_booking(), w.silver_flights(), limit)
+
+
+def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_cube_report(Warehouse(spark, source_dir).fact_booking())
