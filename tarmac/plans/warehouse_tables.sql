@@ -113,4 +113,10 @@ dim_passenger AS (
     SELECT *, CAST(date_part('year', age(TIMESTAMP '2025-09-30', CAST(birth_date AS TIMESTAMP))) AS INTEGER)
                 AS age
     FROM passengers) AS aged
+),
+entity_listings AS (
+  SELECT 'airports' AS entity, airport_id AS entity_key, drop_date FROM airport_feed
+  UNION ALL SELECT 'flights', flight_id, drop_date FROM flight_feed
+  UNION ALL SELECT 'passengers', passenger_id, drop_date FROM passenger_en_feed
+  UNION ALL SELECT 'passengers', id_passager, drop_date FROM passenger_fr_feed
 )
