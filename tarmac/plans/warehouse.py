@@ -107,7 +107,7 @@ def dim_passenger(silver_passengers: DataFrame, reference: date = AGE_REFERENCE_
     return silver_passengers.withColumns({"age": age, "age_bracket": age_bracket(age)})
 
 
-def fact_booking(silver_bookings: DataFrame, rates: DataFrame) -> DataFrame:
+def fact_booking(silver_bookings: DataFrame, rates: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per booking with ``amount_eur`` rounded half-up to cents per row.
 
     The rate table is joined by exact currency text with a broadcast: it has
@@ -131,6 +131,7 @@ def fact_booking(silver_bookings: DataFrame, rates: DataFrame) -> DataFrame:
         eur.cast("double").alias("amount_eur"),
         "insert_timestamp",
         "update_timestamp",
+        *extra,
     )
 
 
@@ -227,9 +228,12 @@ class Warehouse:
             self.passenger_snapshots(), "passenger_id", PASSENGER_ATTRIBUTES, self.as_of, self.first_drop
         )
 
+    def first_bookings(self) -> DataFrame:
+        """Each booking as first received, with ``first_drop`` and audit columns."""
+        return with_load_audit(first_receipt(self.typed_bookings(), "booking_id", BOOKING_VALUE_COLUMNS))
+
     def silver_bookings(self) -> DataFrame:
-        first = with_load_audit(first_receipt(self.typed_bookings(), "booking_id", BOOKING_VALUE_COLUMNS))
-        return first.select("booking_id", *BOOKING_VALUE_COLUMNS, "insert_timestamp", "update_timestamp")
+        return self.first_bookings().select("booking_id", *BOOKING_VALUE_COLUMNS, "insert_timestamp", "update_timestamp")
 
     # gold
     def dim_airport(self) -> DataFrame:
@@ -244,8 +248,9 @@ class Warehouse:
     def dim_currency(self) -> DataFrame:
         return currency_rates(self.spark)
 
-    def fact_booking(self) -> DataFrame:
-        return fact_booking(self.silver_bookings(), self.dim_currency())
+    def fact_booking(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        """The booking fact; ``extra`` may add ``first_drop``."""
+        return fact_booking(self.first_bookings(), self.dim_currency(), extra)
 
     def agg_revenue_daily_airline(self) -> DataFrame:
         return agg_revenue_daily_airline(self.fact_booking(), self.silver_flights(), self.as_of)
