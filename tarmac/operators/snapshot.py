@@ -108,7 +108,7 @@ def empty_state(spark, schema_ddl: str) -> DataFrame:
 def merge_snapshot(
     state: DataFrame,
     snapshot: DataFrame,
-    key: str,
+    key: str | list[str],
     attributes: list[str],
     drop: date | str,
 ) -> DataFrame:
@@ -127,31 +127,33 @@ def merge_snapshot(
 
     ``insert_timestamp`` is kept, or set to the run time for a new key.  The
     extra column ``change`` says what happened to the row: ``new``,
-    ``touched``, ``reactivated``, ``deactivated`` or null.
+    ``touched``, ``reactivated``, ``deactivated`` or null.  A null key or a
+    key listed twice in the snapshot fails the job.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     drop = _as_date(drop)
     run_ts = run_timestamp(lit_date(drop))
+    checked = snapshot
+    for k in keys:
+        checked = checked.withColumn(k, require_not_null(k, k))
+    label = F.concat_ws("/", *[F.col(k) for k in keys])
     snap = (
-        snapshot.withColumn(key, require_not_null(key, key))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*attributes)).alias("_v"))
+        checked.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*attributes)).alias("_v") if attributes
+             else F.lit(None).alias("_v"))
         .select(
-            key,
-            fail_when(
-                F.col("_n") > 1,
-                F.concat(F.lit(f"{key} listed twice in one drop: "), F.col(key)),
-                F.col("_v"),
-            ).alias("_v"),
+            *keys,
+            fail_when(F.col("_n") > 1, F.concat(F.lit("key listed twice in one drop: "), label), F.col("_v")).alias("_v"),
             F.lit(True).alias("_listed"),
         )
     )
     old = state.select(
-        key,
-        F.struct(*attributes).alias("_o"),
+        *keys,
+        (F.struct(*attributes) if attributes else F.lit(None)).alias("_o"),
         *[F.col(c).alias(f"_o_{c}") for c in STATE_COLUMNS],
         F.lit(True).alias("_known"),
     )
-    j = old.join(snap, key, "full_outer")
+    j = old.join(snap, keys, "full_outer")
     listed = F.coalesce(F.col("_listed"), F.lit(False))
     known = F.coalesce(F.col("_known"), F.lit(False))
     was_active = F.coalesce(F.col("_o_is_active"), F.lit(False))
@@ -163,9 +165,9 @@ def merge_snapshot(
     )
     values = [F.when(listed, F.col(f"_v.{a}")).otherwise(F.col(f"_o.{a}")).alias(a) for a in attributes]
     return j.select(
-        key,
+        *keys,
         *values,
-        (listed).alias("is_active"),
+        listed.alias("is_active"),
         F.when(listed, F.lit(None).cast("date"))
         .when(was_active, lit_date(drop))
         .otherwise(F.col("_o_deleted_date"))

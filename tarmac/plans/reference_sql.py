@@ -20,9 +20,12 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """Full DuckDB statement for ``name``: the shared tables, then the query."""
-    base = (_HERE / f"{BASE}.sql").read_text()
+    """Full DuckDB statement for ``name``: the shared tables, then the query.
+
+    A file that starts its own ``WITH`` clause stands alone.
+    """
     body = (_HERE / f"{name}.sql").read_text().strip()
-    if body.startswith(","):
-        return f"{base.rstrip()}\n{body}\n"
+    if body.upper().startswith("WITH"):
+        return f"{body}\n"
+    base = (_HERE / f"{BASE}.sql").read_text()
     return f"{base.rstrip()}\n{body}\n"
