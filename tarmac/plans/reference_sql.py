@@ -11,12 +11,22 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
+# Folders holding query SQL: this one and the streaming jobs'.
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
 BASE = "warehouse_tables"
 
 
+def _file(name: str) -> Path:
+    for folder in _FOLDERS:
+        p = folder / f"{name}.sql"
+        if p.exists():
+            return p
+    raise FileNotFoundError(f"no reference SQL for {name}")
+
+
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != BASE)
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql") if p.stem != BASE)
 
 
 def reference_sql(name: str) -> str:
@@ -24,7 +34,7 @@ def reference_sql(name: str) -> str:
 
     A file that starts its own ``WITH`` clause stands alone.
     """
-    body = (_HERE / f"{name}.sql").read_text().strip()
+    body = _file(name).read_text().strip()
     if body.upper().startswith("WITH"):
         return f"{body}\n"
     base = (_HERE / f"{BASE}.sql").read_text()

@@ -37,10 +37,16 @@ class Bronze:
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def ensure_log(self) -> None:
+        """Create the (empty) landing log folder, so that a stream can watch it."""
+        path = self._Path(f"{self.root}/{LOG}")
+        if not self._fs.exists(path):
+            self._fs.mkdirs(path)
+
     def log(self) -> DataFrame:
         """Every landed file: ``file_name, feed, drop_date, row_count, run_id``."""
         path = f"{self.root}/{LOG}"
-        if not self._exists(path):
+        if not self._exists(f"{path}/_SUCCESS"):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(path)
 
@@ -57,6 +63,21 @@ class Bronze:
             "drop_date", "file_name", *feed.columns
         )
 
+    def file_rows(self, feed: Feed, files: list[tuple]) -> DataFrame:
+        """Rows of the given landed files, each ``(drop_date, file_name, run_id)``.
+
+        Reads only the drop folders concerned; no join with the log is needed
+        because the caller names committed runs.
+        """
+        drops = sorted({d for d, _, _ in files})
+        paths = [f"{self.root}/{feed.file_base}/drop_date={d.isoformat()}" for d in drops]
+        wanted = None
+        for d, name, run in files:
+            c = (F.col("drop_date") == F.lit(d)) & (F.col("file_name") == F.lit(name)) & (F.col("run_id") == F.lit(run))
+            wanted = c if wanted is None else wanted | c
+        df = self.spark.read.option("basePath", f"{self.root}/{feed.file_base}").parquet(*paths)
+        return df.filter(wanted).select("drop_date", "file_name", *feed.columns)
+
     def land(self, incoming: dict[Feed, DataFrame]) -> DataFrame:
         """Land the files of ``incoming`` that the log does not hold yet.
 
