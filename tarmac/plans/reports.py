@@ -372,7 +372,7 @@ def daily_revenue_running_total_report(fact: DataFrame, flights: DataFrame) -> D
     g = _daily_airline_revenue(fact, flights, "left").withColumn(
         "eur_sum", F.coalesce(F.col("eur_sum"), F.lit(0).cast("decimal(24,2)"))
     )
-    w = Window.partitionBy("airline").orderBy("booking_date").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("airline").orderBy(F.asc_nulls_last("booking_date")).rowsBetween(Window.unboundedPreceding, 0)
     return g.select(
         "airline", "booking_date", money("eur_sum").alias("revenue_eur"),
         money(F.sum("eur_sum").over(w)).alias("running_revenue_eur"),
