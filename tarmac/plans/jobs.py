@@ -300,14 +300,20 @@ def replay_lifecycle(spark: SparkSession, source_dir: str, store: TableStore,
     done = [d for d in store.completed_drops(table) if first <= d <= last]
     start = (max(done) + timedelta(days=1)) if done else first
     w = Warehouse(spark, source_dir, last, first)
-    listings = entity_listings(w)
+    # The key listings of every drop are computed once and stored
+    # partitioned by drop date, so each day reads only its own partition
+    # instead of scanning every feed again.
+    listings_table = "replay_listings"
+    if not store.exists(listings_table):
+        store.write(entity_listings(w).distinct(), listings_table, ["drop_date"])
+    listings = store.read(listings_table)
     empty = spark.createDataFrame(
         [], "entity string, entity_key string, is_active boolean, deleted_date date, "
             "insert_timestamp timestamp_ntz, update_timestamp timestamp_ntz")
     d = start
     while d <= last:
         state = store.read_drop(table, d - timedelta(days=1)) if d > first else empty
-        snapshot = listings.filter(F.col("drop_date") == lit_date(d)).select("entity", "entity_key").distinct()
+        snapshot = listings.filter(F.col("drop_date") == lit_date(d)).select("entity", "entity_key")
         merged = merge_snapshot(state.select("entity", "entity_key", *STATE_COLUMNS), snapshot,
                                 ["entity", "entity_key"], [], d)
         store.write_drop(merged.drop("change"), table, d)

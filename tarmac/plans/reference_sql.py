@@ -39,3 +39,9 @@ def reference_sql(name: str) -> str:
         return f"{body}\n"
     base = (_HERE / f"{BASE}.sql").read_text()
     return f"{base.rstrip()}\n{body}\n"
+
+
+def over_warehouse_tables(body: str) -> str:
+    """A DuckDB statement that continues the shared warehouse ``WITH`` clause with ``body``."""
+    base = (_HERE / f"{BASE}.sql").read_text()
+    return f"{base.rstrip()}\n{body.strip()}\n"

@@ -34,7 +34,9 @@ def as_bag(rows) -> list[tuple]:
 
 def assert_same_rows(got, expected) -> None:
     g, e = as_bag(got), as_bag(expected)
-    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
-    missing = [r for r in e if r not in set(g)]
-    extra = [r for r in g if r not in set(e)]
-    assert g == e, f"only expected: {missing[:3]} only got: {extra[:3]}"
+    if g == e:
+        return
+    gs, es = set(g), set(e)
+    missing = [r for r in e if r not in gs]
+    extra = [r for r in g if r not in es]
+    raise AssertionError(f"{len(g)} rows, expected {len(e)}; only expected: {missing[:3]} only got: {extra[:3]}")
