@@ -81,9 +81,13 @@ def _time_parts(c: Column) -> tuple[Column, Column, Column]:
 def normalize_time(c: str | Column, what: str = "time") -> Column:
     """Bring ``H:mm`` or ``HH:mm:ss`` text to ``HH:mm:ss``; bad text fails."""
     c = col_(c)
-    h, m, s = _time_parts(c)
-    valid = h.isNotNull() & (h < 24) & (m < 60) & (s < 60)
-    text = F.format_string("%02d:%02d:%02d", h, m, s)
+    # Work on the captured text: padding and concatenation stay cheap,
+    # where a formatted string per row does not.
+    h = F.regexp_extract(c, _TIME_RE, 1)
+    m = F.regexp_extract(c, _TIME_RE, 2)
+    s = F.regexp_extract(c, _TIME_RE, 4)
+    valid = (h != "") & (h.cast("int") < 24) & (m.cast("int") < 60) & ((s == "") | (s.cast("int") < 60))
+    text = F.concat(F.lpad(h, 2, "0"), F.lit(":"), m, F.lit(":"), F.when(s == "", F.lit("00")).otherwise(s))
     return fail_when(
         c.isNotNull() & ~F.coalesce(valid, F.lit(False)),
         F.concat(F.lit(f"invalid {what}: '"), c, F.lit("'")),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import lit_date, run_timestamp
@@ -25,17 +25,15 @@ BOOKING_VALUE_COLUMNS = (
 def first_receipt(rows: DataFrame, key: str, values: tuple[str, ...] | list[str]) -> DataFrame:
     """One row per key: the earliest drop's row, least row within that drop.
 
-    ``min`` over a struct that starts with ``drop_date`` is an ordinary
-    aggregate with a map-side partial step, so re-sent keys are combined
-    before the shuffle and a hot key cannot overload one task.  Struct
-    comparison puts nulls first.
+    Rows are ranked per key by drop date, then by every value column with
+    nulls first, and the first is kept.  Spark plans a ``row_number() = 1``
+    filter as a partial group limit before the shuffle, so copies of a key
+    are cut to one row per input split map-side (a key sent a million times
+    never reaches one task a million times), then to one row after it.
     """
-    agg = rows.groupBy(key).agg(F.min(F.struct("drop_date", *values)).alias("_r"))
-    return agg.select(
-        key,
-        *[F.col(f"_r.{c}").alias(c) for c in values],
-        F.col("_r.drop_date").alias("first_drop"),
-    )
+    order = [F.asc_nulls_first("drop_date"), *[F.asc_nulls_first(c) for c in values]]
+    ranked = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.filter(F.col("_rn") == 1).select(key, *values, F.col("drop_date").alias("first_drop"))
 
 
 def with_load_audit(first: DataFrame) -> DataFrame:
