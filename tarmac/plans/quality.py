@@ -49,47 +49,66 @@ from tarmac.sources.feeds import (
 # references between tables
 
 
-def _orphans(relation: str, refs: DataFrame, targets: DataFrame) -> DataFrame:
-    """Count referring rows, null references and references to no known key.
+# Each checked relation: (name, entity it points to).
+INTEGRITY_RELATIONS = (
+    ("booking_flight", "flights"),
+    ("booking_passenger", "passengers"),
+    ("booking_airport", "airports"),
+    ("flight_origin", "airports"),
+    ("flight_destination", "airports"),
+)
 
-    ``refs`` holds ``(ref, n)`` already aggregated per referenced value, so
-    the join to the target keys sees one row per distinct value.
-    """
-    keys = targets.select(F.col("key").alias("ref")).distinct().withColumn("_found", F.lit(True))
-    j = refs.join(keys, "ref", "left")
-    return j.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked_rows"),
-        F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
-        F.coalesce(
-            F.sum(F.when(F.col("ref").isNotNull() & F.col("_found").isNull(), F.col("n"))), F.lit(0)
-        ).cast("bigint").alias("orphan_rows"),
-    ).select(F.lit(relation).alias("relation"), "*")
+
+def _references(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``(relation, target, ref)`` for every row of ``df`` and every relation in ``columns``."""
+    target = dict(INTEGRITY_RELATIONS)
+    return df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(rel).alias("relation"), F.lit(target[rel]).alias("target"), F.col(c).alias("ref"))
+            for rel, c in columns.items()
+        ])).alias("_r")
+    ).select("_r.*")
 
 
 def integrity(w: Warehouse) -> DataFrame:
-    """Orphan references from bookings and flights to the dimensions they name."""
-    bookings = w.silver_bookings()
-    flights = w.silver_flights()
-    flight_keys = w.feed(FLIGHT_FEED).select(F.col("flight_id").alias("key"))
-    airport_keys = w.feed(AIRPORT_FEED).select(F.col("airport_id").alias("key"))
-    passenger_keys = w.feed(PASSENGER_EN_FEED).select(F.col("passenger_id").alias("key")).unionByName(
-        w.feed(PASSENGER_FR_FEED).select(F.col("id_passager").alias("key"))
-    )
+    """Orphan references from bookings and flights to the dimensions they name.
 
-    def refs(df: DataFrame, column: str) -> DataFrame:
-        return df.groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
-
-    parts = [
-        _orphans("booking_flight", refs(bookings, "flight_id"), flight_keys),
-        _orphans("booking_passenger", refs(bookings, "passenger_id"), passenger_keys),
-        _orphans("booking_airport", refs(bookings, "airport_id"), airport_keys),
-        _orphans("flight_origin", refs(flights, "origin_airport_id"), airport_keys),
-        _orphans("flight_destination", refs(flights, "destination_airport_id"), airport_keys),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    One pass: every reference of every relation is stacked, counted per
+    distinct value (a hot value such as the hub airport collapses map-side),
+    and joined once with the keys ever delivered per entity.  Bookings are
+    deduplicated once for all three booking relations.
+    """
+    refs = _references(
+        w.silver_bookings(),
+        {"booking_flight": "flight_id", "booking_passenger": "passenger_id", "booking_airport": "airport_id"},
+    ).unionByName(_references(
+        w.silver_flights(),
+        {"flight_origin": "origin_airport_id", "flight_destination": "destination_airport_id"},
+    ))
+    counted = refs.groupBy("relation", "target", "ref").agg(F.count(F.lit(1)).alias("n"))
+    keys = (
+        w.feed(FLIGHT_FEED).select(F.lit("flights").alias("target"), F.col("flight_id").alias("ref"))
+        .unionByName(w.feed(AIRPORT_FEED).select(F.lit("airports").alias("target"), F.col("airport_id").alias("ref")))
+        .unionByName(w.feed(PASSENGER_EN_FEED).select(F.lit("passengers").alias("target"),
+                                                      F.col("passenger_id").alias("ref")))
+        .unionByName(w.feed(PASSENGER_FR_FEED).select(F.lit("passengers").alias("target"),
+                                                      F.col("id_passager").alias("ref")))
+        .distinct()
+        .withColumn("_found", F.lit(True))
+    )
+    j = counted.join(keys, ["target", "ref"], "left")
+    g = j.groupBy("relation").agg(
+        F.sum("n").alias("checked_rows"),
+        F.sum(F.when(F.col("ref").isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(F.col("ref").isNotNull() & F.col("_found").isNull(), F.col("n"))).alias("orphan_rows"),
+    )
+    # Every relation gets its row, with zeros when nothing refers through it.
+    names = w.spark.createDataFrame([(r,) for r, _ in INTEGRITY_RELATIONS], "relation string")
+    out = names.join(g, "relation", "left")
+    return out.select(
+        "relation", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("checked_rows", "null_rows", "orphan_rows")]
+    )
 
 
 def inactive_flight_bookings(w: Warehouse) -> DataFrame:
