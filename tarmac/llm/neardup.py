@@ -64,32 +64,38 @@ def block_of(column: str, blocks: int):
     return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
 
 
-def confirmed(asked: DataFrame, texts: DataFrame, blocks: int, shingle_words: int, percent: int) -> DataFrame:
+def confirmed(asked: DataFrame, texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs of ``asked`` whose shingle sets are similar enough, as ``left`` and ``right``.
 
-    ``asked`` has ``left``, ``block`` and ``rights``, ids that all fall in that
-    block.  A left text travels once to each block that it is compared with.
+    ``asked`` has ``left``, ``block``, ``rights`` (ids of ``members`` in that block) and
+    ``groups``, what each of them is linked with already: one link to a group is
+    enough.  A left text travels once to each block that it is compared with.
     """
 
-    def compare(lefts: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        sets = {i: shingle_set(t, shingle_words) for i, t in zip(members["doc_id"], members["text"])}
+    def compare(lefts: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
+        texts_of, sets = dict(zip(there["doc_id"], there["text"])), {}
         links = []
-        for left, text, rights in zip(lefts["left"], lefts["left_text"], lefts["rights"]):
-            own = shingle_set(text, shingle_words)
-            links += [(left, r) for r in rights if jaccard_at_least(own, sets[r], percent)]
+        for left, text, rights, groups in zip(lefts["left"], lefts["left_text"], lefts["rights"], lefts["groups"]):
+            own, reached = shingle_set(text, shingle_words), set()
+            for right, group in zip(rights, groups):
+                if group in reached:
+                    continue
+                if right not in sets:
+                    sets[right] = shingle_set(texts_of[right], shingle_words)
+                if jaccard_at_least(own, sets[right], percent):
+                    links.append((left, right))
+                    reached.add(group)
         return pd.DataFrame(links, columns=["left", "right"], dtype="int64")
 
     lefts = asked.join(texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text")), "left")
-    wanted = asked.select(F.explode("rights").alias("doc_id")).distinct()
-    members = texts.join(wanted, "doc_id", "left_semi").withColumn("block", block_of("doc_id", blocks))
     return lefts.groupBy("block").cogroup(members.groupBy("block")).applyInPandas(compare, "left long, right long")
 
 
-def remaining_candidates(buckets: DataFrame, labels: DataFrame, classes: DataFrame, blocks: int, percent: int) -> DataFrame:
-    """Likely links across components that share a bucket, in the form ``confirmed`` takes.
+def mixed_buckets(buckets: DataFrame, labels: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with their signatures.
 
-    Only members outside the bucket's largest component ask, and they ask each
-    piece of the bucket.  The first band on which a pair agrees reports it.
+    ``main`` is the bucket's largest component, and ``pieces`` the number of parts to cut it in.
+    A bucket of two has been compared in full.
     """
     placed = buckets.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = (
@@ -100,7 +106,15 @@ def remaining_candidates(buckets: DataFrame, labels: DataFrame, classes: DataFra
         .where("parts > 1 and n > 2")
         .select("bucket", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("pieces"))
     )
-    members = stored(placed.join(mixed, "bucket").join(classes.select("doc_id", "signature"), "doc_id"), "mixed_buckets")
+    return stored(placed.join(mixed, "bucket").join(classes.select("doc_id", "signature"), "doc_id"), "mixed_buckets")
+
+
+def remaining_candidates(members: DataFrame, blocks: int, percent: int) -> DataFrame:
+    """Likely links across components that share a bucket, in the form ``confirmed`` takes.
+
+    Only members outside the bucket's largest component ask, and they ask each
+    piece of the bucket.  The first band on which a pair agrees reports it, the likeliest first.
+    """
     group = F.pmod(F.xxhash64("bucket", "piece"), F.lit(1 + members.count() // (4 * BLOCK))).cast("int")
     everyone = (
         members.withColumn("piece", F.pmod(F.xxhash64("doc_id"), "pieces").cast("int"))
@@ -129,13 +143,18 @@ def remaining_candidates(buckets: DataFrame, labels: DataFrame, classes: DataFra
             for left, own, signature in zip(some["doc_id"], some["component"], some["signature"]):
                 same = signatures == np.frombuffer(signature, np.uint32)
                 # of two members outside the main component, the one with the smaller id asks
-                likely = (same.mean(axis=1) >= least) & (component != own) & (in_main | (ids > left))
-                at = np.flatnonzero(likely)
+                similar = same.mean(axis=1)
+                at = np.flatnonzero((similar >= least) & (component != own) & (in_main | (ids > left)))
                 at = at[same[at].reshape(len(at), BANDS, ROWS).all(axis=2).argmax(axis=1) == band]
-                found += [(left, b, ids[at[block[at] == b]].tolist()) for b in np.unique(block[at])]
-        return pd.DataFrame(found, columns=["left", "block", "rights"])
-
-    return outside.groupBy("group").cogroup(everyone.groupBy("group")).applyInPandas(compare, "left long, block int, rights array<long>")
+                at = at[np.argsort(-similar[at], kind="stable")]
+                for b in np.unique(block[at]):
+                    in_block = at[block[at] == b]
+                    found.append((left, b, ids[in_block].tolist(), component[in_block].tolist()))
+        return pd.DataFrame(found, columns=["left", "block", "rights", "groups"])
+
+    return outside.groupBy("group").cogroup(everyone.groupBy("group")).applyInPandas(
+        compare, "left long, block int, rights array<long>, groups array<long>"
+    )
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -168,16 +187,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = buckets.select("doc_id").distinct()
     texts = stored(docs.select("doc_id", "text").join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shared_texts")
     blocks = 1 + texts.count() // BLOCK
+    members = texts.withColumn("block", block_of("doc_id", blocks))
 
     stars = (
         buckets.where("doc_id <> pivot")
         .groupBy(F.col("pivot").alias("left"), block_of("doc_id", blocks).alias("block"))
         .agg(F.collect_set("doc_id").alias("rights"))
+        .withColumn("groups", F.col("rights"))
     )
-    links = stored(confirmed(stars, texts, blocks, shingle_words, percent), "confirmed")
+    links = stored(confirmed(stars, texts, members, shingle_words, percent), "confirmed")
     labels = stored(connected_components(links).withColumnRenamed("node", "doc_id"), "labels")
-    likely = stored(remaining_candidates(buckets.drop("pivot"), labels, classes, blocks, percent), "likely")
-    more = confirmed(likely, texts, blocks, shingle_words, percent)
+    mixed = mixed_buckets(buckets.drop("pivot"), labels, classes)
+    likely = stored(remaining_candidates(mixed, blocks, percent), "likely")
+    more = confirmed(likely, texts, members.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words, percent)
     kin = labels.select(F.col("doc_id").alias("left"), F.col("component").alias("right"))
     labels = connected_components(kin.unionByName(more)).withColumnRenamed("node", "doc_id")
 
