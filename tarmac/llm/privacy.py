@@ -93,26 +93,28 @@ def revealing_terms(docs: DataFrame, beside: DataFrame, threshold: float, contex
         .where(F.col("contexts") >= contexts)
     )
     pairs = beside.select("entity", "term", "row_key").distinct().join(together, ["entity", "term"], "left_semi")
-    both = stored(pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both")), "term_pairs")
+    entities = beside.select("entity", "row_key").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    near = beside.select("term", "row_key").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    n = float(max(1, docs.count()))
+
+    def discloses(n_term: str) -> Column:
+        shared = F.log(F.lit(n) * F.col("n_both") / (F.col("n_entity") * F.col(n_term)))
+        return (F.col("n_entity") < n) & (shared / F.log(F.lit(n) / F.col("n_entity")) >= threshold)
+
+    # a term occurs at least as often as it stands beside any identifier; so common terms are ruled out already
+    both = stored(
+        pairs.groupBy("entity", "term")
+        .agg(F.count("*").alias("n_both"))
+        .join(entities, "entity")
+        .join(near, "term")
+        .where(discloses("n_near")),
+        "term_pairs",
+    )
     asked = stored(both.select("term").distinct(), "asked_terms")
     # every document that holds a term, wherever it stands in the text
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))).alias("term"))
     terms = words.join(asked, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    entities = (
-        beside.join(both.select("entity").distinct(), "entity", "left_semi")
-        .select("entity", "row_key")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.count("*").alias("n_entity"))
-    )
-    n = F.lit(float(max(1, docs.count())))
-    disclosed = F.log(n * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(n / F.col("n_entity"))
-    return (
-        both.join(terms, "term")
-        .join(entities, "entity")
-        .where((F.col("n_entity") < n) & (disclosed >= threshold))
-        .select("entity", "term")
-    )
+    return both.join(terms, "term").where(discloses("n_term")).select("entity", "term")
 
 
 def private_spans(docs: DataFrame, threshold: float = 0.95, contexts: int = 3) -> DataFrame:
