@@ -31,7 +31,9 @@ def weekday_profile_forecast(counts: DataFrame, series: str, day: str, value: st
             "forecast_date"
         ),
     ).withColumn("_wd", F.weekday("forecast_date"))
-    j = future.join(totals, [series, "_wd"], "left")
+    of_series = totals.select(F.col(series).alias("_series"), F.col("_wd").alias("_day"), "_sum")
+    # a null series, as of bookings on unknown flights, is a series too
+    j = future.join(of_series, F.col(series).eqNullSafe(F.col("_series")) & (F.col("_wd") == F.col("_day")), "left")
     return j.select(
         series,
         "forecast_date",

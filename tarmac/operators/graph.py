@@ -22,8 +22,6 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     steps_per_check: int = 10,
-    max_steps: int = 10000,
-    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """PageRank with uniform teleport and uniform spreading of dangling rank.
 
@@ -58,10 +56,6 @@ def pagerank(
     teleport = nodes.select("node", F.lit(base).alias("r")).unionByName(
         spark.createDataFrame([(_SINK, 0.0)], "node string, r double")
     ).checkpoint()
-    # The link table has at most one row per pair of nodes plus two per node.
-    # Broadcast it only when it is small enough; otherwise the join shuffles.
-    if table.count() <= broadcast_limit:
-        table = F.broadcast(table)
 
     ranks = nodes.select("node", F.lit(1.0 / n_nodes).alias("r")).unionByName(
         spark.createDataFrame([(_SINK, 0.0)], "node string, r double")
@@ -73,7 +67,6 @@ def pagerank(
         )
         return moved.unionByName(teleport).groupBy("node").agg(F.sum("r").alias("r"))
 
-    done = 0
     while True:
         current = ranks
         for _ in range(steps_per_check - 1):
@@ -82,15 +75,14 @@ def pagerank(
         change = last.join(current.select("node", F.col("r").alias("_prev")), "node").select(
             "node", "r", F.abs(F.col("r") - F.col("_prev")).alias("_d")
         ).checkpoint()
-        done += steps_per_check
         delta = change.filter(F.col("node") != _SINK).agg(F.sum("_d")).first()[0]
         ranks = change.select("node", "r")
-        if delta < tolerance or done >= max_steps:
+        if delta < tolerance:
             break
     return ranks.filter(F.col("node") != _SINK).select("node", F.col("r").alias("score"))
 
 
-def bfs_hops(edges: DataFrame, source: str, max_hops: int = 10000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
     """Fewest edges from ``source`` to every reachable node.
 
     ``edges`` has ``src`` and ``dst``.  Each round expands the frontier by
@@ -104,7 +96,7 @@ def bfs_hops(edges: DataFrame, source: str, max_hops: int = 10000) -> DataFrame:
     reached = spark.createDataFrame([(source, 0)], "node string, hops int")
     frontier = reached
     hops = 0
-    while hops < max_hops:
+    while True:
         hops += 1
         nxt = (
             frontier.join(links, frontier["node"] == links["src"])

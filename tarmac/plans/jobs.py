@@ -9,10 +9,10 @@ Two ways to reach the same warehouse:
   rebuilds gold.
 
 Silver states are stored per drop (``<table>/drop=<date>``) so that a day can
-be rerun (it replaces its own folder with identical content), a stopped
-replay resumes after the last complete drop, and a drop older than the last
-one applied is refused.  Gold tables are written as new versions, so readers
-never see a half-written table.
+be rerun, a stopped replay resumes after the last complete drop, and a drop
+older than the last one applied is refused before anything is written.
+Bookings are only ever added, one load at a time.  Every write is a new version
+with one commit marker, so readers never see a half-written table.
 """
 
 from __future__ import annotations
@@ -59,6 +59,11 @@ SNAPSHOT_TABLES = {
     "silver_passengers": ("passenger_id", PASSENGER_ATTRIBUTES),
 }
 ENTITY_OF_TABLE = {"silver_airports": "airports", "silver_flights": "flights", "silver_passengers": "passengers"}
+BOOKING_LOAD = (
+    "booking_id string, passenger_id string, flight_id string, airport_id string, seat_class string, amount double, "
+    "currency string, booking_date date, booking_channel string, insert_timestamp timestamp_ntz, "
+    "update_timestamp timestamp_ntz, drop date"
+)
 GOLD_ORDER = ("dim_airport", "dim_flight", "dim_passenger", "dim_currency", "fact_booking",
               "agg_revenue_daily_airline")
 
@@ -81,21 +86,32 @@ def silver_columns(table: str) -> list[str]:
 def read_silver(store: TableStore, table: str, drop: date) -> DataFrame:
     """Silver table as it stood after ``drop``."""
     if table == "silver_bookings":
-        parts = [d for d in store.completed_drops(table) if d <= drop]
-        paths = [store.drop_dir(table, d) for d in parts]
-        if not paths:
-            return store.spark.createDataFrame(
-                [], "booking_id string, passenger_id string, flight_id string, airport_id string, "
-                    "seat_class string, amount double, currency string, booking_date date, "
-                    "booking_channel string, insert_timestamp timestamp_ntz, update_timestamp timestamp_ntz")
-        return store.spark.read.parquet(*paths).select(*silver_columns(table))
+        loads = store.read_loads(table, BOOKING_LOAD)
+        return loads.filter(F.col("drop") <= lit_date(drop)).select(*silver_columns(table))
     return store.read_drop(table, drop).select(*silver_columns(table))
 
 
+def append_bookings(store: TableStore, rows: DataFrame) -> None:
+    """Add the bookings of ``rows`` whose id the stored table lacks; ``drop`` is the drop that first held each.
+
+    Each load is one write with one commit marker: it counts as a whole or not at all.
+    """
+    known = store.read_loads("silver_bookings", BOOKING_LOAD).select("booking_id")
+    new = rows.select(*silver_columns("silver_bookings"), "drop").join(known, "booking_id", "left_anti")
+    store.write(new, "silver_bookings", ["drop"])
+
+
+def append_drop(store: TableStore, typed: DataFrame, drop: date) -> None:
+    """Add the bookings of one drop whose id the stored table lacks."""
+    known = store.read_loads("silver_bookings", BOOKING_LOAD)
+    new = insert_if_absent(known, typed, "booking_id", BOOKING_VALUE_COLUMNS, drop)
+    store.write(new.withColumn("drop", lit_date(drop)), "silver_bookings", ["drop"])
+
+
 def write_silver_backfill(w: Warehouse, store: TableStore) -> None:
     """Write every silver table as it stands after ``w.as_of``, in one pass each.
 
-    Bookings are stored per first drop, the layout the daily loads append to.
+    Bookings already stored stay as they are.
     """
     for table in SNAPSHOT_TABLES:
         state = getattr(w, table)()
@@ -103,18 +119,6 @@ def write_silver_backfill(w: Warehouse, store: TableStore) -> None:
     write_silver_backfill_bookings(w, store)
 
 
-def _mark_drop_folders(store: TableStore, table: str) -> None:
-    """Mark each ``drop=`` folder of a partitioned write as complete."""
-    fs, Path = store._fs, store._Path
-    base = Path(store.table_dir(table))
-    if not fs.exists(Path(f"{store.table_dir(table)}/_SUCCESS")):
-        return
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("drop="):
-            fs.create(Path(f"{store.table_dir(table)}/{name}/_SUCCESS"), True).close()
-
-
 def load_silver(spark: SparkSession, source_dir: str, table: str, as_of: date | str = LAST_DROP,
                 root: str | None = None) -> DataFrame:
     """Load ``table`` with every drop up to ``as_of`` and return it as stored."""
@@ -130,13 +134,8 @@ def load_silver(spark: SparkSession, source_dir: str, table: str, as_of: date |
 
 
 def write_silver_backfill_bookings(w: Warehouse, store: TableStore) -> None:
-    """Write every booking as first received, one folder per first drop."""
-    first = w.first_bookings()
-    (
-        first.select(*silver_columns("silver_bookings"), F.col("first_drop").alias("drop"))
-        .write.mode("overwrite").partitionBy("drop").parquet(store.table_dir("silver_bookings"))
-    )
-    _mark_drop_folders(store, "silver_bookings")
+    """Add every booking of the drops up to ``w.as_of``, as first received, that the table lacks."""
+    append_bookings(store, w.first_bookings().withColumn("drop", F.col("first_drop")))
 
 
 # --------------------------------------------------------------------------
@@ -201,6 +200,12 @@ def _last_applied(store: TableStore) -> date | None:
     return max(drops) if drops else None
 
 
+def _refuse_older(store: TableStore, drop: date) -> None:
+    last = _last_applied(store)
+    if last is not None and drop < last:
+        raise ValueError(f"drop {drop} is older than the last drop applied ({last})")
+
+
 def run_daily_drop(spark: SparkSession, source_dir: str, store: TableStore, drop: date,
                    bronze: Bronze | None = None) -> DataFrame:
     """Apply one drop end to end and report what changed per entity.
@@ -210,12 +215,10 @@ def run_daily_drop(spark: SparkSession, source_dir: str, store: TableStore, drop
     bookings, rebuilds gold, and returns per entity the rows received, keys
     new, touched, deactivated and reactivated, and the active and total keys
     after the drop.  A drop older than the last one applied is refused; the
-    same drop again recomputes its own folders from the day before, so it
+    same drop again recomputes its own states from the day before, so it
     changes nothing.
     """
-    last = _last_applied(store)
-    if last is not None and drop < last:
-        raise ValueError(f"drop {drop} is older than the last drop applied ({last})")
+    _refuse_older(store, drop)
     previous = drop - timedelta(days=1)
     w = Warehouse(spark, source_dir, drop)
 
@@ -244,9 +247,7 @@ def run_daily_drop(spark: SparkSession, source_dir: str, store: TableStore, drop
         )
 
     typed = typed_bookings(read_feed(spark, source_dir, BOOKING_FEED).filter(F.col("drop_date") == lit_date(drop)))
-    before = read_silver(store, "silver_bookings", previous).select("booking_id")
-    appended = insert_if_absent(before, typed, "booking_id", BOOKING_VALUE_COLUMNS, drop)
-    store.write_drop(appended, "silver_bookings", drop)
+    append_drop(store, typed, drop)
     bookings_now = read_silver(store, "silver_bookings", drop)
     zero = F.lit(0).cast("bigint")
     reports.append(
@@ -303,7 +304,8 @@ def replay_lifecycle(spark: SparkSession, source_dir: str, store: TableStore,
     # The key listings of every drop are computed once and stored
     # partitioned by drop date, so each day reads only its own partition
     # instead of scanning every feed again.
-    listings_table = "replay_listings"
+    # A table stored for an earlier last day lacks the later drops.
+    listings_table = f"replay_listings/last={last.isoformat()}"
     if not store.exists(listings_table):
         store.write(entity_listings(w).distinct(), listings_table, ["drop_date"])
     listings = store.read(listings_table)
@@ -364,9 +366,11 @@ def daily_drop_run(spark: SparkSession, source_dir: str, drop: date | str = date
     """Load every drop before ``drop``, then run ``drop`` end to end."""
     d = _date(drop)
     store = TableStore(spark, root)
+    _refuse_older(store, d)
     bronze = Bronze(spark, f"{store.root}/bronze")
-    if d > INITIAL_DROP:
-        write_silver_backfill(Warehouse(spark, source_dir, d - timedelta(days=1)), store)
+    previous = d - timedelta(days=1)
+    if d > INITIAL_DROP and any(previous not in store.completed_drops(t) for t in SNAPSHOT_TABLES):
+        write_silver_backfill(Warehouse(spark, source_dir, previous), store)
     return run_daily_drop(spark, source_dir, store, d, bronze)
 
 
@@ -380,4 +384,3 @@ def bronze_land(spark: SparkSession, source_dir: str, root: str | None = None) -
     store = TableStore(spark, root)
     bronze = Bronze(spark, f"{store.root}/bronze")
     return bronze.land({f: read_feed(spark, source_dir, f) for f in FEEDS})
-

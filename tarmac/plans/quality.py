@@ -32,7 +32,7 @@ from tarmac.operators.conform import (
     typed_bookings,
     union_sources as stack,
 )
-from tarmac.operators.events import BOOKING_VALUE_COLUMNS, insert_if_absent as append_new
+from tarmac.operators.events import BOOKING_VALUE_COLUMNS
 from tarmac.plans.lifecycle import entity_grid
 from tarmac.plans.warehouse import Warehouse, booking_totals
 from tarmac.sources.feeds import (
@@ -271,14 +271,6 @@ def passenger_snapshot_rows(w: Warehouse) -> DataFrame:
     )
 
 
-def booking_append(w: Warehouse, drop: date) -> DataFrame:
-    """Bookings of drop ``drop`` that no earlier drop holds, as appended."""
-    typed = w.typed_bookings()
-    before = typed.filter(F.col("drop_date") < lit_date(drop)).select("booking_id")
-    rows = append_new(before, typed, "booking_id", BOOKING_VALUE_COLUMNS, drop)
-    return rows.drop("update_timestamp")
-
-
 # --------------------------------------------------------------------------
 # jobs over landed feeds
 
@@ -337,9 +329,3 @@ def typed_conform(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dated_drop_scan(spark: SparkSession, source_dir: str, drop: date | str = date(2025, 9, 15)) -> DataFrame:
     return scan_drop(spark, source_dir, drop, BOOKING_FEED)
-
-
-def insert_if_absent(spark: SparkSession, source_dir: str, drop: date | str = date(2025, 9, 15)) -> DataFrame:
-    d = drop if isinstance(drop, date) else date.fromisoformat(drop)
-    return booking_append(Warehouse(spark, source_dir, d), d)
-

@@ -196,26 +196,6 @@ def revenue_by_age_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue_by_age_bracket_report(w.fact_booking(), w.dim_passenger())
 
 
-def dim_airport(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_airport()
-
-
-def dim_flight(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_flight()
-
-
-def dim_passenger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_passenger()
-
-
-def fact_booking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact_booking()
-
-
-def agg_revenue_daily_airline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).agg_revenue_daily_airline()
-
-
 
 # --------------------------------------------------------------------------
 # further revenue and activity reports

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 def default_root(spark: SparkSession) -> str:
     """A fresh folder for one run's tables, on storage the cluster shares.
 
-    It lives under ``spark.checkpoint.dir`` when the session names one, else
-    under ``spark.sql.warehouse.dir``.
+    It lives under ``spark.checkpoint.dir``; a local folder would not do, so
+    there is no other default.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        raise RuntimeError("set spark.checkpoint.dir to a folder the whole cluster shares, or name a root")
     return f"{base.rstrip('/')}/tarmac-{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
@@ -41,6 +41,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _new_version() -> str:
+    return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -80,33 +84,39 @@ class TableStore:
             raise FileNotFoundError(f"no complete version of table {table} under {self.root}")
         return self.spark.read.parquet(f"{self.table_dir(table)}/{vs[-1]}")
 
+    def read_loads(self, table: str, schema: str) -> DataFrame:
+        """Rows of all complete versions of a table to which each write adds; none if there is no version."""
+        paths = [f"{self.table_dir(table)}/{v}" for v in self.versions(table)]
+        none = self.spark.createDataFrame([], schema)
+        if not paths:
+            return none
+        return self.spark.read.option("basePath", self.table_dir(table)).schema(schema).parquet(*paths).select(*none.columns)
+
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``table`` and return it as stored."""
-        version = f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(table)}/{version}"
-        w = df.write.mode("errorifexists")
+        """Write ``df`` as a new version of ``table`` and return it as stored.
+
+        With ``partition_by``, rows are first rebalanced by those columns, so that the number of
+        files follows the size of the data and not the number of tasks.
+        """
+        path = f"{self.table_dir(table)}/{_new_version()}"
         if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+            df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)  # without rows there is no file to tell the schema
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     # tables kept per drop, for jobs that carry a state from day to day
-    def drop_dir(self, table: str, drop: date) -> str:
-        return f"{self.table_dir(table)}/drop={drop.isoformat()}"
-
     def completed_drops(self, table: str) -> list[date]:
         base = self.table_dir(table)
         out = []
         for name in self._children(base):
-            if name.startswith("drop=") and self._complete(f"{base}/{name}"):
+            if name.startswith("drop=") and self.versions(f"{table}/{name}"):
                 out.append(date.fromisoformat(name[len("drop="):]))
         return sorted(out)
 
     def write_drop(self, df: DataFrame, table: str, drop: date) -> DataFrame:
-        """Write the state after ``drop``; a rerun of the same drop replaces it."""
-        path = self.drop_dir(table, drop)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """Write the state after ``drop``; after a rerun of the same drop, its newest version counts."""
+        return self.write(df, f"{table}/drop={drop.isoformat()}")
 
     def read_drop(self, table: str, drop: date) -> DataFrame:
-        return self.spark.read.parquet(self.drop_dir(table, drop))
+        return self.read(f"{table}/drop={drop.isoformat()}")

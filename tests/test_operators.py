@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, timedelta, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,6 +16,9 @@ from tarmac.functions.columns import (
     normalize_time,
     strict_date,
 )
+from tarmac.operators.forecast import weekday_profile_forecast
+from tarmac.operators.graph import bfs_hops
+from tarmac.operators.model import fit_seat_class_model, predict_seat_class
 from tarmac.operators.events import first_receipt, insert_if_absent
 from tarmac.operators.snapshot import current_state, merge_snapshot
 
@@ -147,3 +150,26 @@ def test_completed_years_and_brackets(spark):
     got = [tuple(r) for r in df.select(completed_years("b", ref).alias("age"))
            .select("age", age_bracket("age")).collect()]
     assert got == [(18, "18-24"), (17, "<18"), (25, "25-34"), (None, "65+"), (65, "65+")]
+
+
+def test_forecast_follows_the_weekdays_of_a_null_series(spark):
+    last = date(2025, 9, 28)  # a Sunday
+    rows = [(None, last - timedelta(days=7 * k), 4) for k in range(4)] + [("a", last - timedelta(days=6), 8)]
+    counts = spark.createDataFrame(rows, "airline string, day date, n long")
+    got = {(r.airline, r.weekday): r.forecast for r in weekday_profile_forecast(counts, "airline", "day", "n", last).collect()}
+    assert got[(None, "Sunday")] == 4.0 and got[("a", "Monday")] == 2.0
+    assert sum(got.values()) == 6.0
+
+
+def test_hops_follow_a_path_to_its_end(spark):
+    edges = spark.createDataFrame([(f"n{k}", f"n{k + 1}") for k in range(12)], "src string, dst string")
+    assert {r.node: r.hops for r in bfs_hops(edges, "n0").collect()} == {f"n{k}": k for k in range(13)}
+
+
+def test_seat_class_model_takes_many_airlines(spark):
+    rows = [(str(k), "Economy" if k % 2 else "First", 100.0 * (1 + k % 2), None, 3, 40, "EUR", "web", f"airline {k % 70}") for k in range(280)]
+    data = spark.createDataFrame(
+        rows, "booking_id string, seat_class string, amount double, amount_eur double, lead_days int, age int, currency string, booking_channel string, airline string"
+    )
+    got = predict_seat_class(fit_seat_class_model(data), data).collect()
+    assert len(got) == 280 and {r.predicted_seat_class for r in got} == {"Economy", "First"}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tarmac.plans import jobs
+from tarmac.plans import jobs, publish
 from tarmac.plans.storage import TableStore, default_root
 from tarmac.sources.bronze import Bronze
 from tarmac.sources.feeds import FEEDS, read_feed
@@ -55,3 +56,42 @@ def test_daily_drop_rerun_changes_nothing_and_older_drop_is_refused(spark, sf001
     assert again == first
     with pytest.raises(ValueError):
         jobs.run_daily_drop(spark, sf001, store, date(2025, 9, 2))
+
+
+def test_refused_older_drop_changes_no_table(spark, sf001):
+    root = _root(spark)
+    jobs.daily_drop_run(spark, sf001, date(2025, 9, 3), root)
+    store = TableStore(spark, root)
+    before = {t: store.versions(t) for t in ("silver_bookings", "fact_booking")}
+    with pytest.raises(ValueError):
+        jobs.daily_drop_run(spark, sf001, date(2025, 9, 1), root)
+    assert {t: store.versions(t) for t in before} == before
+
+
+def test_later_loads_add_bookings_and_reruns_add_none(spark, sf001):
+    root = _root(spark)
+    part = jobs.silver_bookings(spark, sf001, date(2025, 9, 10), root).count()
+    whole = as_bag(jobs.silver_bookings(spark, sf001, root=root).collect())
+    assert part < len(whole) == len({r[0] for r in whole})
+    assert whole == as_bag(jobs.silver_bookings(spark, sf001, root=_root(spark)).collect())
+    appended = as_bag(publish.insert_if_absent(spark, sf001, date(2025, 9, 15), root).collect())
+    assert appended == as_bag(publish.insert_if_absent(spark, sf001, date(2025, 9, 15)).collect())
+    assert jobs.silver_bookings(spark, sf001, root=root).count() == len(whole)
+
+
+def test_interrupted_load_does_not_count(spark, sf001):
+    root = _root(spark)
+    whole = jobs.silver_bookings(spark, sf001, date(2025, 9, 1), root).count()
+    store = TableStore(spark, root)
+    rows = store.read_loads("silver_bookings", jobs.BOOKING_LOAD).withColumn("booking_id", F.concat("booking_id", F.lit("x")))
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store.table_dir('silver_bookings')}/v=9")
+    assert jobs.read_silver(store, "silver_bookings", date(2025, 9, 1)).count() == whole
+
+
+def test_continued_replay_equals_a_fresh_one(spark, sf001):
+    first, second, last = date(2025, 8, 31), date(2025, 9, 1), date(2025, 9, 2)
+    store = TableStore(spark, _root(spark))
+    jobs.replay_lifecycle(spark, sf001, store, first, second)
+    continued = jobs.replay_lifecycle(spark, sf001, store, first, last)
+    fresh = jobs.replay_lifecycle(spark, sf001, TableStore(spark, _root(spark)), first, last)
+    assert as_bag(continued.collect()) == as_bag(fresh.collect())
