@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select("bucket", "pivot")
     )
     buckets = stored(bands.join(pivots, "bucket"), "buckets")
-    shared = buckets.select("doc_id").distinct()
+    shared = stored(buckets.select("doc_id").distinct(), "shared_ids")
     texts = stored(docs.select("doc_id", "text").join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shared_texts")
     blocks = 1 + texts.count() // BLOCK
     members = texts.withColumn("block", block_of("doc_id", blocks))
@@ -217,4 +217,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, all columns, without the documents that ``near_duplicates`` doesn't keep."""
     verdict = near_duplicates(docs, shingle_words, percent)
-    return docs.join(verdict.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # stored, the ids have a known size: while they are few, Spark leaves the texts where they are
+    dropped = stored(verdict.where("not kept").select("doc_id"), "dropped_ids")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
