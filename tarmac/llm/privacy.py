@@ -117,14 +117,10 @@ def revealing_terms(docs: DataFrame, beside: DataFrame, threshold: float, contex
     return both.join(terms, "term").where(discloses("n_term")).select("entity", "term")
 
 
-def private_spans(docs: DataFrame, threshold: float = 0.95, contexts: int = 3) -> DataFrame:
-    """``doc_id``, ``row_key`` and ``spans`` of every row: identifiers by kind, then revealing terms.
-
-    A null or empty text has no spans.  ``row_key`` tells rows apart that share an
-    id but not a text; rows equal in both have equal spans.  Other columns are not looked at.
-    """
+def _identified(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``row_key``, ``spans`` of identifiers, and what stands ``near`` each of them, for every row."""
     text = F.coalesce("text", F.lit(""))
-    found = stored(
+    return stored(
         identifiers(docs.select("doc_id", "text")).select(
             "doc_id",
             row_key().alias("row_key"),
@@ -133,22 +129,36 @@ def private_spans(docs: DataFrame, threshold: float = 0.95, contexts: int = 3) -
         ),
         "identifiers",
     )
+
+
+def _term_spans(docs: DataFrame, found: DataFrame, threshold: float, contexts: int) -> DataFrame:
+    """``row_key`` and ``term_spans`` of the texts in which a revealing term stands beside its identifier."""
     near = found.where(F.size("near") > 0).select("row_key", F.explode("near").alias("near"))
     beside = near.select("row_key", "near.entity", "near.context", F.explode("near.terms").alias("t")).select(
         "row_key", "entity", "context", "t.term", "t.start", "t.end"
     )
     revealing = stored(revealing_terms(docs, beside, threshold, contexts), "revealing_terms")
-    span = F.struct(F.lit("term").alias("kind"), F.col("start"), F.col("end"), F.col("term").alias("value")).cast(SPAN)
     extra = (
         beside.join(revealing, ["entity", "term"], "left_semi")
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("start", "end", "term")).alias("more"))  # no more than the text has words
-        .select("row_key", F.transform(F.array_sort("more"), lambda m: _as_span(m)).alias("more"))
+        .select("row_key", F.transform(F.array_sort("more"), lambda m: _as_span(m)).alias("term_spans"))
     )
+    return stored(extra, "term_spans")
+
+
+def private_spans(docs: DataFrame, threshold: float = 0.95, contexts: int = 3) -> DataFrame:
+    """``doc_id``, ``row_key`` and ``spans`` of every row: identifiers by kind, then revealing terms.
+
+    A null or empty text has no spans.  ``row_key`` tells rows apart that share an
+    id but not a text; rows equal in both have equal spans.  Other columns are not looked at.
+    """
+    found = _identified(docs)
+    terms = _term_spans(docs, found, threshold, contexts)
     return (
         found.drop("near")
-        .join(stored(extra, "term_spans"), "row_key", "left")
-        .select("doc_id", "row_key", "spans", F.coalesce("more", no_spans()).alias("term_spans"))
+        .join(terms, "row_key", "left")
+        .select("doc_id", "row_key", "spans", F.coalesce("term_spans", no_spans()).alias("term_spans"))
     )
 
 
@@ -165,14 +175,11 @@ def sanitised(docs: DataFrame, threshold: float = 0.95, contexts: int = 3) -> Da
 
     Texts without any stay as they are, null ones too.
     """
-    marked = private_spans(docs, threshold, contexts).where(F.size("spans") + F.size("term_spans") > 0)
-    masks = stored(
-        marked.dropDuplicates(["row_key"]).select("row_key", F.concat("spans", "term_spans").alias("pii_mask")), "masks"
-    )
-    found = docs.withColumn("row_key_of_text", row_key()).join(masks.withColumnRenamed("row_key", "row_key_of_text"), "row_key_of_text", "left")
-    return found.select(
-        *[replaced(F.col("text"), F.coalesce("pii_mask", no_spans())).alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    )
+    terms = _term_spans(docs, _identified(docs), threshold, contexts)
+    # identifiers are found again where the text is: that costs less than moving every text to its spans
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", row_key().alias("row_key")).join(terms, "row_key", "left")
+    found = identifiers(rows).withColumn("mask", F.concat("pii_spans", F.coalesce("term_spans", no_spans())))
+    return found.select(*[replaced(F.col("text"), F.col("mask")).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def privacy_report(docs: DataFrame) -> DataFrame:
