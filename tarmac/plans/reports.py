@@ -512,3 +512,66 @@ def top_booked_flights(spark: SparkSession, source_dir: str, limit: int = 20) ->
 
 def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue_cube_report(Warehouse(spark, source_dir).fact_booking())
+
+
+# --------------------------------------------------------------------------
+# market, loyalty and accounting reports
+
+
+def airline_market_share_report(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """Each current airline's share of the bookings per month and departure airport.
+
+    Unknown months, airports and airlines are groups of their own, so the
+    shares of one month and airport add up to 1.
+    """
+    per = fact.groupBy(month_text("booking_date").alias("month"), "airport_id", "flight_id").agg(F.count(F.lit(1)).alias("n"))
+    j = per.join(flights.select("flight_id", "airline"), "flight_id", "left")
+    g = j.groupBy("month", "airport_id", "airline").agg(F.sum("n").cast("bigint").alias("nb_bookings"))
+    total = F.sum("nb_bookings").over(Window.partitionBy("month", "airport_id"))
+    return g.select("month", "airport_id", "airline", "nb_bookings", (F.col("nb_bookings") / total).alias("share"))
+
+
+def passenger_churn_report(fact: DataFrame, passengers: DataFrame, month: date = date(2025, 8, 1)) -> DataFrame:
+    """Passengers who booked in ``month`` and how many of them did not book in the next one."""
+    booked = F.trunc("booking_date", "month")
+    per = fact.groupBy("passenger_id").agg(
+        F.max(booked == F.lit(month)).alias("_then"), F.max(booked == F.add_months(F.lit(month), 1)).alias("_next")
+    ).filter("_then")
+    g = per.join(passengers.select("passenger_id", "nationality", "source_system"), "passenger_id").groupBy(
+        "nationality", "source_system"
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("august_passengers"),
+        F.count(F.when(~F.col("_next"), 1)).cast("bigint").alias("churned_passengers"),
+    )
+    return g.withColumn("churn_rate", F.col("churned_passengers") / F.col("august_passengers"))
+
+
+def unflown_revenue_report(fact: DataFrame, flights: DataFrame, closing: date = date(2025, 9, 30)) -> DataFrame:
+    """Booked revenue by what became of the flight until ``closing``: flown, unflown, withdrawn or unknown."""
+    known = flights.select("flight_id", "airline", "flight_date", "is_active", "deleted_date")
+    j = booking_totals(fact, ["flight_id"]).join(known, "flight_id", "left")
+    status = (
+        F.when(F.col("flight_date").isNull(), "unknown")
+        .when(~F.col("is_active") & (F.col("deleted_date") <= F.col("flight_date")), "withdrawn")
+        .when(F.col("flight_date") <= F.lit(closing), "flown")
+        .otherwise("unflown")
+    )
+    g = j.groupBy(status.alias("status"), "airline", month_text("flight_date").alias("flight_month")).agg(
+        F.sum("nb_bookings").cast("bigint").alias("nb_bookings"), F.sum("eur_sum").alias("_sum")
+    )
+    return g.select("status", "airline", "flight_month", "nb_bookings", money("_sum").alias("revenue_eur"))
+
+
+def airline_market_share_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return airline_market_share_report(w.fact_booking(), w.silver_flights())
+
+
+def passenger_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return passenger_churn_report(w.fact_booking(), w.silver_passengers())
+
+
+def unflown_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return unflown_revenue_report(w.fact_booking(), w.silver_flights())
