@@ -1,17 +1,19 @@
-"""Jobs that publish a single table: each gold table, and one drop's new bookings."""
+"""Jobs that publish tables: each gold table, one drop's new bookings, and a pack of reports."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import lit_date
 from tarmac.operators.conform import typed_bookings
-from tarmac.plans.jobs import BOOKING_LOAD, append_drop, write_silver_backfill_bookings
+from tarmac.plans import reports
+from tarmac.plans.jobs import BOOKING_LOAD, append_drop, backfill, write_silver_backfill_bookings
 from tarmac.plans.storage import TableStore
-from tarmac.plans.warehouse import Warehouse
+from tarmac.plans.warehouse import Warehouse, eur_cents
 from tarmac.sources.feeds import BOOKING_FEED, INITIAL_DROP, LAST_DROP, read_feed
 
 
@@ -55,3 +57,33 @@ def fact_booking(spark: SparkSession, source_dir: str, as_of: date | str = LAST_
 
 def agg_revenue_daily_airline(spark: SparkSession, source_dir: str, as_of: date | str = LAST_DROP, root: str | None = None) -> DataFrame:
     return publish(spark, source_dir, "agg_revenue_daily_airline", as_of, root)
+
+
+def report_pack(spark: SparkSession, source_dir: str, as_of: date | str = LAST_DROP, root: str | None = None) -> DataFrame:
+    """Load the warehouse once, write nine reports from its stored gold tables, and return control totals of each.
+
+    A report without a column ``nb_bookings`` or ``revenue_eur``, or with nothing to sum in it, has a null there.
+    """
+    store, _ = backfill(spark, source_dir, root, as_of)
+    fact, flights, passengers, airports = map(store.read, ("fact_booking", "dim_flight", "dim_passenger", "dim_airport"))
+    pack = {
+        "revenue_by_month_currency": reports.revenue_by_month_currency_report(fact),
+        "top_airlines_by_revenue": reports.top_airlines_report(fact, flights),
+        "seat_class_share": reports.seat_class_share_report(fact),
+        "bookings_by_weekday": reports.bookings_by_weekday_report(fact),
+        "top_departure_airports": reports.top_departure_airports_report(fact, airports),
+        "daily_bookings": reports.daily_bookings_report(fact),
+        "revenue_currency_rollup": reports.revenue_currency_rollup_report(fact),
+        "avg_flight_duration": reports.avg_flight_duration_report(flights),
+        "revenue_by_age_bracket": reports.revenue_by_age_bracket_report(fact, passengers),
+    }
+    totals = []
+    for name, report in pack.items():
+        rows = store.write(report, f"report_{name}")
+        bookings = F.sum("nb_bookings") if "nb_bookings" in rows.columns else F.lit(None)
+        revenue = F.sum(eur_cents("revenue_eur")) if "revenue_eur" in rows.columns else F.lit(None)
+        if name == "revenue_currency_rollup":
+            revenue = revenue / 2  # its last row repeats the sum of all others
+        totals.append(rows.agg(F.count(F.lit(1)).alias("row_count"), bookings.cast("bigint").alias("nb_bookings"),
+                               revenue.cast("double").alias("revenue_eur")).select(F.lit(name).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, totals)
