@@ -54,6 +54,9 @@ BOOKING_FEED = Feed(
     ("booking_id", "passenger_id", "flight_id", "airport_id", "seat_class", "amount",
      "currency", "booking_date", "booking_channel"),
 )
+# Feeds outside the warehouse's daily load: seats on sale per flight and cabin, and dated exchange rates.
+SEAT_FEED = Feed("seat_capacity_feed", "seats", "flight_id", ("flight_id", "seat_class", "seats"))
+RATE_FEED = Feed("exchange_rate_feed", "exchange_rates", "currency", ("currency", "rate_date", "rate_to_eur"))
 FEEDS = (AIRPORT_FEED, FLIGHT_FEED, PASSENGER_EN_FEED, PASSENGER_FR_FEED, BOOKING_FEED)
 FEEDS_BY_TABLE = {f.table: f for f in FEEDS}
 

@@ -6,11 +6,13 @@ import math
 
 import duckdb
 
-FEED_TABLES = ("airport_feed", "flight_feed", "passenger_en_feed", "passenger_fr_feed", "booking_feed")
+FEED_TABLES = (
+    "airport_feed", "flight_feed", "passenger_en_feed", "passenger_fr_feed", "booking_feed", "seat_capacity_feed", "exchange_rate_feed",
+)
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the five feed tables as views."""
+    """A DuckDB connection with the feed tables as views."""
     con = duckdb.connect()
     for t in FEED_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
