@@ -193,11 +193,11 @@ def month_text(d: str | Column) -> Column:
 
 
 def parse_amount(c: str | Column, what: str = "amount") -> Column:
-    """Decimal text to an exact decimal; null stays null, garbage fails."""
+    """Decimal text to an exact decimal; null stays null, and garbage or more than six decimals fail."""
     c = col_(c)
     parsed = c.try_cast(AMOUNT_TYPE)
     return fail_when(
-        c.isNotNull() & parsed.isNull(),
+        c.isNotNull() & (parsed.isNull() | (parsed != c.try_cast("decimal(38,18)"))),
         F.concat(F.lit(f"invalid {what}: '"), c, F.lit("'")),
         parsed,
     )

@@ -100,10 +100,6 @@ def current_state(
     )
 
 
-def empty_state(spark, schema_ddl: str) -> DataFrame:
-    """An empty state table with the given schema: the state before any drop."""
-    return spark.createDataFrame([], schema_ddl)
-
 
 def merge_snapshot(
     state: DataFrame,

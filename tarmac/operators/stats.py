@@ -58,17 +58,6 @@ def group_median(rows: DataFrame, keys: list[str], value: str, accuracy: int = 1
     return picked.select(*keys, ((F.col("_a") + F.col("_b")) / 2).alias("median"))
 
 
-def group_quantiles(rows: DataFrame, keys: list[str], value: str, probabilities: list[float],
-                    accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles per group; each is a value of the column.
-
-    The rank of each answer is within ``n / accuracy`` of the exact rank.
-    """
-    return rows.groupBy(*keys).agg(
-        F.count(value).cast("bigint").alias("n"),
-        F.percentile_approx(value, probabilities, accuracy).alias("_q"),
-    )
-
 
 def hll_sketch(value: str, lg_k: int = 14) -> Column:
     """A mergeable HyperLogLog sketch of the distinct values of ``value``."""

@@ -18,6 +18,8 @@ with one commit marker, so readers never see a half-written table.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,7 @@ from tarmac.sources.feeds import (
     LAST_DROP,
     PASSENGER_EN_FEED,
     PASSENGER_FR_FEED,
+    read_csv_drops,
     read_feed,
 )
 
@@ -195,13 +198,14 @@ def _snapshot_of_drop(w: Warehouse, table: str, drop: date) -> DataFrame:
     return snaps.filter(F.col("drop_date") == lit_date(drop)).drop("drop_date")
 
 
-def _last_applied(store: TableStore) -> date | None:
+def last_applied(store: TableStore) -> date | None:
+    """The last drop that the stored dimensions hold."""
     drops = [d for t in SNAPSHOT_TABLES for d in store.completed_drops(t)]
     return max(drops) if drops else None
 
 
 def _refuse_older(store: TableStore, drop: date) -> None:
-    last = _last_applied(store)
+    last = last_applied(store)
     if last is not None and drop < last:
         raise ValueError(f"drop {drop} is older than the last drop applied ({last})")
 
@@ -384,3 +388,23 @@ def bronze_land(spark: SparkSession, source_dir: str, root: str | None = None) -
     store = TableStore(spark, root)
     bronze = Bronze(spark, f"{store.root}/bronze")
     return bronze.land({f: read_feed(spark, source_dir, f) for f in FEEDS})
+
+
+def land_csv_drops(spark: SparkSession, inbox: str, root: str | None = None) -> DataFrame:
+    """Land the CSV files under ``inbox`` that are new, and report the size of every landed file.
+
+    Per file: rows, empty fields and characters of all its fields, to compare with what the sender reports.
+    """
+    store = TableStore(spark, root)
+    bronze = Bronze(spark, f"{store.root}/bronze")
+    bronze.land({f: read_csv_drops(spark, inbox, f) for f in FEEDS})
+    total = lambda columns, measure: F.sum(reduce(add, map(measure, columns))).cast("bigint")
+    sizes = [
+        bronze.rows(f).groupBy("file_name", F.lit(f.file_base).alias("feed"), "drop_date").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            total(f.columns, lambda c: F.col(c).isNull().cast("bigint")).alias("empty_fields"),
+            total(f.columns, lambda c: F.coalesce(F.char_length(c), F.lit(0)).cast("bigint")).alias("char_count"),
+        )
+        for f in FEEDS
+    ]
+    return reduce(DataFrame.unionByName, sizes)

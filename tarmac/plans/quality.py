@@ -124,20 +124,11 @@ def inactive_flight_bookings(w: Warehouse) -> DataFrame:
 def origin_mismatches(w: Warehouse) -> DataFrame:
     """Bookings whose departure airport is not the booked flight's origin.
 
-    The (flight, airport) pairs are compared first, aggregated, so the flight
-    table meets one row per pair; only bookings of mismatching pairs are then
-    picked out, with a null-safe join.
+    Bookings meet the flight table once; a missing airport equals only a missing one.
     """
-    bookings = w.silver_bookings().select("booking_id", "flight_id", "airport_id")
-    pairs = bookings.groupBy("flight_id", "airport_id").agg(F.count(F.lit(1)).alias("_n"))
     flights = w.silver_flights().select("flight_id", F.col("origin_airport_id").alias("flight_origin_airport_id"))
-    bad = pairs.join(flights, "flight_id").filter(
-        ~F.col("airport_id").eqNullSafe(F.col("flight_origin_airport_id"))
-    ).select(F.col("flight_id").alias("_f"), F.col("airport_id").alias("_a"), "flight_origin_airport_id")
-    j = bookings.join(
-        bad, (bookings["flight_id"] == bad["_f"]) & bookings["airport_id"].eqNullSafe(bad["_a"]), "inner"
-    )
-    return j.select(
+    j = w.silver_bookings().join(flights, "flight_id")
+    return j.filter(~F.col("airport_id").eqNullSafe(F.col("flight_origin_airport_id"))).select(
         "booking_id", "flight_id", F.col("airport_id").alias("booking_airport_id"), "flight_origin_airport_id"
     )
 
@@ -165,16 +156,13 @@ def resent_conflicts(w: Warehouse) -> DataFrame:
     """
     rows = w.feed(BOOKING_FEED)
     text = F.struct(*[F.col(c) for c in BOOKING_VALUE_COLUMNS])
-    per_drop = rows.groupBy("booking_id", "drop_date").agg(
-        F.count(F.lit(1)).alias("n"), F.min(text).alias("lo"), F.max(text).alias("hi")
-    )
-    g = per_drop.groupBy("booking_id").agg(
-        F.sum("n").cast("bigint").alias("times_received"),
-        F.count(F.lit(1)).cast("bigint").alias("drops"),
+    g = rows.groupBy("booking_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("times_received"),
+        F.size(F.collect_set("drop_date")).cast("bigint").alias("drops"),  # no more than there are drops
         F.min("drop_date").alias("first_drop"),
         F.max("drop_date").alias("last_drop"),
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
+        F.min(text).alias("lo"),
+        F.max(text).alias("hi"),
     )
     differs = null_safe_differs(
         [F.col(f"lo.{c}") for c in BOOKING_VALUE_COLUMNS], [F.col(f"hi.{c}") for c in BOOKING_VALUE_COLUMNS]

@@ -1,8 +1,9 @@
 """Revenue and activity reports over the star schema.
 
 Each report has two forms: a pure function of the gold tables it reads, and
-a job ``name(spark, source_dir, ...)`` that builds those tables from the
-landed feeds in ``source_dir`` and returns the report as a DataFrame.
+a job ``name(spark, source_dir, ...)`` that returns the report as a DataFrame.
+The job builds those tables from the landed feeds in ``source_dir``, up to the drop
+``as_of``; with a ``root`` it reads the ones that a load has stored there.
 
 Bookings are always pre-aggregated to the grain of the dimension key before
 they meet the dimension, so joins see one row per key rather than one per
@@ -25,7 +26,8 @@ from tarmac.functions.columns import (
     ratio_half_up,
     weekday_name,
 )
-from tarmac.plans.warehouse import Warehouse, booking_totals
+from tarmac.plans.stored import open_warehouse
+from tarmac.plans.warehouse import booking_totals
 
 # --------------------------------------------------------------------------
 # pure reports
@@ -156,43 +158,43 @@ def revenue_by_age_bracket_report(fact: DataFrame, passengers: DataFrame) -> Dat
 # jobs over landed feeds
 
 
-def revenue_by_month_currency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_by_month_currency_report(Warehouse(spark, source_dir).fact_booking())
+def revenue_by_month_currency(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return revenue_by_month_currency_report(open_warehouse(spark, source_dir, as_of, root).fact_booking())
 
 
-def top_airlines_by_revenue(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def top_airlines_by_revenue(spark: SparkSession, source_dir: str, limit: int = 10, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return top_airlines_report(w.fact_booking(), w.silver_flights(), limit)
 
 
-def seat_class_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return seat_class_share_report(Warehouse(spark, source_dir).fact_booking())
+def seat_class_share(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return seat_class_share_report(open_warehouse(spark, source_dir, as_of, root).fact_booking())
 
 
-def bookings_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bookings_by_weekday_report(Warehouse(spark, source_dir).fact_booking())
+def bookings_by_weekday(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return bookings_by_weekday_report(open_warehouse(spark, source_dir, as_of, root).fact_booking())
 
 
-def top_departure_airports(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def top_departure_airports(spark: SparkSession, source_dir: str, limit: int = 10, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return top_departure_airports_report(w.fact_booking(), w.silver_airports(), limit)
 
 
-def daily_bookings(spark: SparkSession, source_dir: str, first: date = date(2025, 9, 1),
-                   last: date = date(2025, 9, 30)) -> DataFrame:
-    return daily_bookings_report(Warehouse(spark, source_dir).fact_booking(), first, last)
+def daily_bookings(spark: SparkSession, source_dir: str, first: date = date(2025, 9, 1), last: date = date(2025, 9, 30),
+                   as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return daily_bookings_report(open_warehouse(spark, source_dir, as_of, root).fact_booking(), first, last)
 
 
-def revenue_currency_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_currency_rollup_report(Warehouse(spark, source_dir).fact_booking())
+def revenue_currency_rollup(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return revenue_currency_rollup_report(open_warehouse(spark, source_dir, as_of, root).fact_booking())
 
 
-def avg_flight_duration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avg_flight_duration_report(Warehouse(spark, source_dir).dim_flight())
+def avg_flight_duration(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return avg_flight_duration_report(open_warehouse(spark, source_dir, as_of, root).dim_flight())
 
 
-def revenue_by_age_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def revenue_by_age_bracket(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return revenue_by_age_bracket_report(w.fact_booking(), w.dim_passenger())
 
 
@@ -444,74 +446,74 @@ def revenue_cube_report(fact: DataFrame) -> DataFrame:
               F.asc_nulls_last("booking_channel"))
 
 
-def route_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def route_revenue(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return route_revenue_report(w.fact_booking(), w.silver_flights())
 
 
-def airline_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def airline_monthly_revenue(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return airline_monthly_revenue_report(w.fact_booking(), w.silver_flights())
 
 
-def passenger_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return passenger_value_report(Warehouse(spark, source_dir).fact_booking())
+def passenger_value(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return passenger_value_report(open_warehouse(spark, source_dir, as_of, root).fact_booking())
 
 
-def repeat_passenger_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return repeat_passenger_share_report(Warehouse(spark, source_dir).fact_booking())
+def repeat_passenger_share(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return repeat_passenger_share_report(open_warehouse(spark, source_dir, as_of, root).fact_booking())
 
 
-def channel_mix_by_airline(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def channel_mix_by_airline(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return channel_mix_by_airline_report(w.fact_booking(), w.silver_flights())
 
 
-def seat_class_by_age_bracket(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def seat_class_by_age_bracket(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return seat_class_by_age_bracket_report(w.fact_booking(), w.dim_passenger())
 
 
-def revenue_by_nationality(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def revenue_by_nationality(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return revenue_by_nationality_report(w.fact_booking(), w.silver_passengers())
 
 
-def booking_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def booking_lead_time(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return booking_lead_time_report(w.fact_booking(), w.silver_flights())
 
 
-def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def daily_revenue_running_total(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return daily_revenue_running_total_report(w.fact_booking(), w.silver_flights())
 
 
-def airline_daily_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def airline_daily_rank(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return airline_daily_rank_report(w.fact_booking(), w.silver_flights())
 
 
-def weekly_revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weekly_revenue_change_report(Warehouse(spark, source_dir).fact_booking())
+def weekly_revenue_change(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return weekly_revenue_change_report(open_warehouse(spark, source_dir, as_of, root).fact_booking())
 
 
-def signup_cohort_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def signup_cohort_bookings(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return signup_cohort_bookings_report(w.fact_booking(), w.silver_passengers())
 
 
-def gender_mix_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gender_mix_by_source_report(Warehouse(spark, source_dir).silver_passengers())
+def gender_mix_by_source(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return gender_mix_by_source_report(open_warehouse(spark, source_dir, as_of, root).silver_passengers())
 
 
-def top_booked_flights(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def top_booked_flights(spark: SparkSession, source_dir: str, limit: int = 20, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return top_booked_flights_report(w.fact_booking(), w.silver_flights(), limit)
 
 
-def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_cube_report(Warehouse(spark, source_dir).fact_booking())
+def revenue_cube(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    return revenue_cube_report(open_warehouse(spark, source_dir, as_of, root).fact_booking())
 
 
 # --------------------------------------------------------------------------
@@ -562,16 +564,16 @@ def unflown_revenue_report(fact: DataFrame, flights: DataFrame, closing: date =
     return g.select("status", "airline", "flight_month", "nb_bookings", money("_sum").alias("revenue_eur"))
 
 
-def airline_market_share_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def airline_market_share_by_airport(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return airline_market_share_report(w.fact_booking(), w.silver_flights())
 
 
-def passenger_churn(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def passenger_churn(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return passenger_churn_report(w.fact_booking(), w.silver_passengers())
 
 
-def unflown_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+def unflown_revenue(spark: SparkSession, source_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, source_dir, as_of, root)
     return unflown_revenue_report(w.fact_booking(), w.silver_flights())

@@ -16,9 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import fail_when
 from tarmac.plans.storage import ensure_checkpoint_dir
-from tarmac.sources.feeds import FEEDS, Feed, feed_of_file, read_feed
+from tarmac.sources.feeds import Feed
 
 LOG = "_landed"
 LOG_SCHEMA = "file_name string, feed string, drop_date date, row_count bigint, run_id string"
@@ -108,18 +107,3 @@ class Bronze:
             log = log.unionByName(e)
         log.write.mode("append").parquet(f"{self.root}/{LOG}")
         return self.log().filter(F.col("run_id") == run_id).select("file_name", "feed", "drop_date", "row_count")
-
-
-def feed_tables(spark: SparkSession, source_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> dict[Feed, DataFrame]:
-    """Delivered rows of each feed as stored in ``source_dir``."""
-    return {f: read_feed(spark, source_dir, f) for f in feeds}
-
-
-def check_feed_names(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Fail when a row's file name belongs to another feed."""
-    name = feed_of_file("file_name")
-    return rows.withColumn(
-        "file_name",
-        fail_when(name != F.lit(feed.file_base), F.concat(F.lit("file of another feed: "), F.col("file_name")),
-                  F.col("file_name")),
-    )

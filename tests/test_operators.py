@@ -76,6 +76,12 @@ def test_current_state_equals_drop_by_drop_merges(spark):
         assert _state_rows(current_state(snaps, "k", ["a", "b"], last)) == _state_rows(state), last
 
 
+def test_current_state_fails_on_a_repeated_key(spark):
+    snaps = spark.createDataFrame([(D0, "A", "1", "1"), (D0, "A", "2", "1")], SNAP)
+    with pytest.raises(PySparkException):
+        current_state(snaps, "k", ["a", "b"], D0, D0).collect()
+
+
 def test_merge_change_labels(spark):
     state = spark.createDataFrame(
         [("k1", "x", "1", True, None, _run(D0), _run(D0)), ("k2", "p", "2", False, D1, _run(D0), _run(D1)),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tarmac.plans import jobs, publish
 from tarmac.plans.storage import TableStore, default_root
 from tarmac.sources.bronze import Bronze
-from tarmac.sources.feeds import FEEDS, read_feed
+from tarmac.sources.feeds import BOOKING_FEED, FEEDS, read_feed
 from tarmac.streaming import jobs as streams
+from tarmac.streaming.drops import BookingStream
 
 from .helpers import as_bag
 
@@ -95,3 +96,16 @@ def test_continued_replay_equals_a_fresh_one(spark, sf001):
     continued = jobs.replay_lifecycle(spark, sf001, store, first, last)
     fresh = jobs.replay_lifecycle(spark, sf001, TableStore(spark, _root(spark)), first, last)
     assert as_bag(continued.collect()) == as_bag(fresh.collect())
+
+
+def test_drops_streamed_in_two_batches_equal_one_pass(spark, sf001):
+    root, feed = _root(spark), BOOKING_FEED
+    store, bronze = TableStore(spark, root), Bronze(spark, f"{root}/bronze")
+    rows = read_feed(spark, sf001, feed)
+    stream = BookingStream(spark, bronze, store)
+    for part in (rows.filter("drop_date < '2025-09-10'"), rows):
+        bronze.land({feed: part})
+        stream.run(f"{root}/_checkpoints/bookings")
+    assert len(stream.applied()) == 2
+    whole = streams.booking_stream_intake(spark, sf001)
+    assert as_bag(stream.bookings().collect()) == as_bag(whole.collect())
