@@ -18,8 +18,9 @@ one applied by an earlier batch is refused.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,28 +31,33 @@ from tarmac.operators.snapshot import merge_snapshot
 from tarmac.plans.storage import TableStore
 from tarmac.plans.warehouse import CURRENCY_RATES, FLIGHT_ATTRIBUTES, RATE_TYPE
 from tarmac.sources.bronze import LOG, LOG_SCHEMA, Bronze
-from tarmac.sources.feeds import BOOKING_FEED, FLIGHT_FEED, INITIAL_DROP, Feed
+from tarmac.sources.feeds import BOOKING_FEED, FLIGHT_FEED, INITIAL_DROP, SEAT_FEED, Feed
 
 # Bookings may arrive this many days after their booking date and still count.
 ALLOWED_LATENESS_DAYS = 3
 PROGRESS = "_progress"
 
 
-def landed_files(spark: SparkSession, bronze: Bronze, feed: Feed) -> DataFrame:
-    """A stream of landed files of one feed: ``drop_date, file_name, run_id``."""
+def landed_files(spark: SparkSession, bronze: Bronze, feeds: tuple[Feed, ...]) -> DataFrame:
+    """A stream of landed files of some feeds: ``drop_date, file_name, run_id``."""
     bronze.ensure_log()
     return (
         spark.readStream.schema(LOG_SCHEMA)
         .parquet(f"{bronze.root}/{LOG}")
-        .filter(F.col("feed") == F.lit(feed.file_base))
+        .filter(F.col("feed").isin(*[f.file_base for f in feeds]))
         .select("drop_date", "file_name", "run_id")
     )
 
 
 class DropStream:
-    """Apply landed drops of one feed, whole and in date order, to stored tables."""
+    """Apply landed drops, whole and in date order, to stored tables.
+
+    ``other_feeds`` are streamed along with ``feed``; ``name`` keeps streams over one feed apart.
+    """
 
     feed: Feed
+    other_feeds: tuple[Feed, ...] = ()
+    name: str
 
     def __init__(self, spark: SparkSession, bronze: Bronze, store: TableStore):
         self.spark = spark
@@ -62,7 +68,7 @@ class DropStream:
 
     # progress markers: one empty folder per finished batch, named by its drops
     def _progress_dir(self) -> str:
-        return f"{self.store.root}/{PROGRESS}/{self.feed.file_base}"
+        return f"{self.store.root}/{PROGRESS}/{self.name}"
 
     def applied(self) -> list[tuple[int, date, date]]:
         """``(batch_id, first_drop, last_drop)`` of every finished batch."""
@@ -100,7 +106,7 @@ class DropStream:
 
     def start(self, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream; ``available_now`` processes what has landed, then stops."""
-        source = landed_files(self.spark, self.bronze, self.feed)
+        source = landed_files(self.spark, self.bronze, (self.feed, *self.other_feeds))
         writer = source.writeStream.foreachBatch(self._batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
@@ -125,6 +131,8 @@ class BookingStream(DropStream):
     """
 
     feed = BOOKING_FEED
+    name = "bookings"
+    table = "silver_bookings"
 
     def __init__(self, spark, bronze, store, lateness_days: int = ALLOWED_LATENESS_DAYS,
                  initial: date = INITIAL_DROP):
@@ -133,7 +141,7 @@ class BookingStream(DropStream):
         self.initial = initial
 
     def _silver(self) -> str:
-        return self.store.table_dir("silver_bookings")
+        return self.store.table_dir(self.table)
 
     def committed_bookings(self, through: date | None) -> DataFrame | None:
         if through is None or not self._fs.exists(self._Path(self._silver())):
@@ -141,7 +149,8 @@ class BookingStream(DropStream):
         df = self.spark.read.parquet(self._silver())
         return df.filter(F.col("drop") <= lit_date(through))
 
-    def apply_batch(self, batch_id: int, files: list[tuple], previous: date | None) -> None:
+    def take_in(self, files: list[tuple], previous: date | None) -> DataFrame:
+        """Store the bookings of ``files`` that no earlier batch has, and return them."""
         rows = typed_bookings(self.bronze.file_rows(self.feed, files))
         fresh = first_receipt(rows, "booking_id", BOOKING_VALUE_COLUMNS)
         known = self.committed_bookings(previous)
@@ -156,10 +165,13 @@ class BookingStream(DropStream):
             .partitionBy("drop").parquet(self._silver())
         )
         first, last = files[0][0], files[-1][0]
-        added = self.spark.read.parquet(self._silver()).filter(
+        return self.spark.read.parquet(self._silver()).filter(
             (F.col("drop") >= lit_date(first)) & (F.col("drop") <= lit_date(last))
         )
 
+    def apply_batch(self, batch_id: int, files: list[tuple], previous: date | None) -> None:
+        added = self.take_in(files, previous)
+
         rates = F.broadcast(self.spark.createDataFrame(
             [(c, r) for c, r in CURRENCY_RATES], "currency string, rate string"
         ).select("currency", F.col("rate").cast(RATE_TYPE).alias("_rate")))
@@ -221,6 +233,61 @@ class BookingStream(DropStream):
         )
 
 
+CABIN = ["flight_id", "seat_class"]
+ALERT_SCHEMA = "flight_id string, seat_class string, alert_date date, booked bigint, seats bigint"
+
+
+class OverbookingStream(BookingStream):
+    """Alerts for cabins that hold more bookings than seats, each raised once.
+
+    ``cabins`` keeps every cabin's bookings and seats after each batch.  A batch puts its
+    own drops behind that state, so that the first overbooked drop is found however
+    many drops it holds; ``alerts`` gets the cabins that no earlier batch has raised.
+    """
+
+    other_feeds = (SEAT_FEED,)
+    name = "overbooking"
+    table = "counted_bookings"
+
+    def apply_batch(self, batch_id: int, files: list[tuple], previous: date | None) -> None:
+        of = lambda feed: [f for f in files if f[1].rsplit("/", 1)[-1].startswith(feed.file_base)]
+        none = F.lit(None).cast("struct<seats:bigint>")
+        earlier = [b for b, _, _ in self.applied() if b < batch_id]
+        changes = []
+        if earlier:
+            state = self.spark.read.parquet(self._totals_dir("cabins", max(earlier)))
+            changes.append(state.select(*CABIN, lit_date(previous).alias("drop"), F.col("booked").alias("n"), "known"))
+        if of(self.feed):
+            booked = self.take_in(of(self.feed), previous).filter("flight_id is not null and seat_class is not null")
+            changes.append(booked.groupBy(*CABIN, "drop").agg(F.count(F.lit(1)).alias("n")).withColumn("known", none))
+        if of(SEAT_FEED):
+            seats = self.bronze.file_rows(SEAT_FEED, of(SEAT_FEED))
+            known = F.struct(F.col("seats").cast("bigint").alias("seats"))
+            changes.append(seats.select(*CABIN, F.col("drop_date").alias("drop"), F.lit(0).cast("bigint").alias("n"), known.alias("known")))
+        per_drop = reduce(DataFrame.unionByName, changes).groupBy(*CABIN, "drop").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+        so_far = Window.partitionBy(*CABIN).orderBy("drop")
+        after = per_drop.select(
+            *CABIN, "drop", F.sum("n").over(so_far).alias("booked"), F.last("known", ignorenulls=True).over(so_far).alias("known")
+        )
+        cabins = after.groupBy(*CABIN).agg(
+            F.max("booked").alias("booked"),
+            F.max_by("known", "drop").alias("known"),
+            F.min(F.when((F.col("drop") >= lit_date(files[0][0])) & (F.col("booked") > F.col("known.seats")),
+                         F.struct(F.col("drop").alias("alert_date"), "booked", "known.seats"))).alias("alert"),
+        )
+        cabins.write.mode("overwrite").parquet(self._totals_dir("cabins", batch_id))
+        new = self.spark.read.parquet(self._totals_dir("cabins", batch_id)).filter("alert is not null").select(*CABIN, "alert.*")
+        new.join(self._alerts(earlier), CABIN, "left_anti").write.mode("overwrite").parquet(self._totals_dir("alerts", batch_id))
+
+    def _alerts(self, batches: list[int]) -> DataFrame:
+        if not batches:
+            return self.spark.createDataFrame([], ALERT_SCHEMA)
+        return self.spark.read.schema(ALERT_SCHEMA).parquet(*[self._totals_dir("alerts", b) for b in batches])
+
+    def alerts(self) -> DataFrame:
+        return self._alerts([b for b, _, _ in self.applied()])
+
+
 class FlightSnapshotStream(DropStream):
     """Merge flight snapshot drops into the flight table, one whole drop at a time.
 
@@ -229,6 +296,7 @@ class FlightSnapshotStream(DropStream):
     """
 
     feed = FLIGHT_FEED
+    name = "flights"
 
     def apply_batch(self, batch_id: int, files: list[tuple], previous: date | None) -> None:
         by_drop: dict[date, list[tuple]] = {}

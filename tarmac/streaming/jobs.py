@@ -1,6 +1,6 @@
 """Streaming jobs: land the delivered drops, then let the stream apply them.
 
-Each job lands every file of its feed in a bronze store (one landing run,
+Each job lands every file of its feeds in a bronze store (one landing run,
 whose log entry is what the stream sees), runs the stream until everything
 landed is applied, and returns the table the stream maintains.  Running the
 same job again on the same ``root`` lands nothing new and the stream, which
@@ -13,34 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans.storage import TableStore
 from tarmac.sources.bronze import Bronze
-from tarmac.sources.feeds import BOOKING_FEED, FLIGHT_FEED, Feed, read_feed
-from tarmac.streaming.drops import BookingStream, DropStream, FlightSnapshotStream
+from tarmac.sources.feeds import read_feed
+from tarmac.streaming.drops import BookingStream, DropStream, FlightSnapshotStream, OverbookingStream
 
 
-def _run(spark: SparkSession, source_dir: str, root: str | None, feed: Feed, make) -> DropStream:
+def _run(spark: SparkSession, source_dir: str, root: str | None, make: type[DropStream]) -> DropStream:
     store = TableStore(spark, root)
     bronze = Bronze(spark, f"{store.root}/bronze")
-    bronze.land({feed: read_feed(spark, source_dir, feed)})
+    bronze.land({f: read_feed(spark, source_dir, f) for f in (make.feed, *make.other_feeds)})
     stream = make(spark, bronze, store)
-    stream.run(f"{store.root}/_checkpoints/{feed.file_base}")
+    stream.run(f"{store.root}/_checkpoints/{make.name}")
     return stream
 
 
 def booking_stream_intake(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Every booking once, as first received, after streaming all booking drops."""
-    return _run(spark, source_dir, root, BOOKING_FEED, BookingStream).bookings()
+    return _run(spark, source_dir, root, BookingStream).bookings()
 
 
 def booking_stream_daily_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Daily bookings and revenue per currency, kept up to date by the booking stream."""
-    return _run(spark, source_dir, root, BOOKING_FEED, BookingStream).daily_revenue()
+    return _run(spark, source_dir, root, BookingStream).daily_revenue()
 
 
 def late_tolerant_daily_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Bookings accepted and rejected as too late, per booking date."""
-    return _run(spark, source_dir, root, BOOKING_FEED, BookingStream).late_counts()
+    return _run(spark, source_dir, root, BookingStream).late_counts()
 
 
 def flight_snapshot_stream_merge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The flight table after streaming every flight snapshot drop."""
-    return _run(spark, source_dir, root, FLIGHT_FEED, FlightSnapshotStream).flights()
+    return _run(spark, source_dir, root, FlightSnapshotStream).flights()
+
+
+def overbooking_alerts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every cabin that ever held more bookings than seats, with the first drop after which it did."""
+    return _run(spark, source_dir, root, OverbookingStream).alerts()

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tarmac.plans import jobs, publish
 from tarmac.plans.storage import TableStore, default_root
 from tarmac.sources.bronze import Bronze
-from tarmac.sources.feeds import BOOKING_FEED, FEEDS, read_feed
+from tarmac.sources.feeds import BOOKING_FEED, FEEDS, SEAT_FEED, read_feed
 from tarmac.streaming import jobs as streams
-from tarmac.streaming.drops import BookingStream
+from tarmac.streaming.drops import BookingStream, OverbookingStream
 
 from .helpers import as_bag
 
@@ -109,3 +109,14 @@ def test_drops_streamed_in_two_batches_equal_one_pass(spark, sf001):
     assert len(stream.applied()) == 2
     whole = streams.booking_stream_intake(spark, sf001)
     assert as_bag(stream.bookings().collect()) == as_bag(whole.collect())
+
+
+def test_alerts_do_not_depend_on_batches(spark, sf001):
+    root = _root(spark)
+    bronze = Bronze(spark, f"{root}/bronze")
+    stream = OverbookingStream(spark, bronze, TableStore(spark, root))
+    for until in ("2025-09-04", "2025-09-20", "2025-09-30"):
+        bronze.land({f: read_feed(spark, sf001, f).filter(F.col("drop_date") <= until) for f in (BOOKING_FEED, SEAT_FEED)})
+        stream.run(f"{root}/_checkpoints/overbooking")
+    assert len(stream.applied()) == 3
+    assert as_bag(stream.alerts().collect()) == as_bag(streams.overbooking_alerts(spark, sf001).collect())
