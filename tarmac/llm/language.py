@@ -8,7 +8,6 @@ score is the sum of the matrix rows of its n-grams.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +20,14 @@ BUCKETS = 1 << 14
 _MIX = [np.uint32(m) for m in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)]
 #: Characters hashed at a time.
 _BLOCK = 1 << 18
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; digits of any kind, such as ``²``, are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
     """Buckets of all runs of two and three characters, in lower case, a block at a time."""
     for k in range(0, len(text), _BLOCK):
@@ -46,7 +49,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` with 0 for a text without letters."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         score = self.prior.copy()
         for buckets in ngram_buckets(text):
@@ -63,7 +66,7 @@ def train(docs: DataFrame) -> LanguageModel:
         seen: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                if text and LETTER.search(text):
+                if has_letter(text):
                     own = seen.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
                     own[BUCKETS] += 1  # documents
                     for buckets in ngram_buckets(text):
@@ -104,8 +107,13 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has a language: those without a letter go."""
+    """The rows of ``docs``, all columns, whose text has a language: those without a letter go.
+
+    Where no row is labelled, no language can be told and all rows stay.
+    """
     model = train(docs.where(~held_out()))
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")

@@ -39,13 +39,14 @@ def test_language_of_held_out_rows(spark):
     words = {"aa": "kato meri suno lira", "bb": "zwif grol hepf brux", None: "kato"}
     draw = random.Random(1)
     rows = [(i, " ".join(draw.choices(words[lang].split(), k=8)), lang) for i, lang in enumerate(["aa", "bb"] * 60 + [None])]
-    odd = [(900, None, "aa"), (901, "123 !", "bb"), (902, "", None)]
+    odd = [(900, None, "aa"), (901, "123 ² !", "bb"), (902, "", None)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in language.language_report(docs).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows[:120])
     assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in (900, 901, 902))
     assert any(r.held_out for r in got.values())
     assert language.with_language(docs).count() == len(rows)
+    assert language.with_language(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(rows + odd)
     assert {r.lang_pred for r in language.predicted(docs, language.train(docs.limit(0))).collect()} == {"und"}
 
 
