@@ -9,8 +9,9 @@ of both over all documents, as a share of the information content of e.
     disclosure(e, t) = log(N * n(e, t) / (n(e) * n(t))) / log(N / n(e))
 
 It is 1 when t occurs only with e.  Terms at or over a threshold are masked
-beside that identifier.  A term counts only if it stands beside the identifier in
-several different contexts, so that copies of one text prove nothing.
+wherever they stand in the texts that hold e.  A term counts only if it shares
+several different texts with the identifier, or stands beside it in several
+different contexts, so that copies of one text prove nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.spans import SPAN, count_of, located, matches, no_spans, replaced, written
+from tarmac.llm.spans import count_of, located, matches, no_spans, replaced, written
 from tarmac.llm.tables import stored
 
 #: Identifiers by kind.  Each starts where a run of its characters starts or where the last match ended.
@@ -29,9 +30,8 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 
-#: Code points on either side of an identifier that are its context, and what a term is.
-REACH = 40
-TERM_BEFORE, TERM_AFTER = r"(?<=[^\p{L}])\p{L}{3,}+", r"\p{L}{3,}+(?=[^\p{L}])"
+#: What a term is, and the code points on either side of an identifier that are its context.
+TERM, REACH = r"\p{L}{3,}+", 40
 
 
 def _valid(span: Column) -> Column:
@@ -61,109 +61,114 @@ def identifiers(docs: DataFrame) -> DataFrame:
     return found.withColumn("pii_spans", F.when(some, F.filter(spans, _valid)).otherwise(no_spans())).drop(*[f"pii_{k}" for k in KINDS])
 
 
-def _terms(text: Column, begin: Column, length: Column, pattern: str) -> Column:
-    window = F.substring(text, begin + 1, length)
-    shift = lambda s: F.struct(F.lower(s["value"]).alias("term"), (s["start"] + begin).alias("start"), (s["end"] + begin).alias("end"))
-    return F.transform(located(window, pattern, matches(window, pattern), "term"), shift)
+def _terms(text: Column) -> Column:
+    """Distinct words of ``text`` in lower case, without those in mail addresses; other identifiers hold no letters."""
+    bare = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_distinct(F.transform(F.array_distinct(matches(bare, TERM)), F.lower))
 
 
 def _with_context(span: Column, text: Column) -> Column:
-    begin = F.greatest(span["start"] - REACH, F.lit(0))
-    around = F.concat(F.substring(text, begin + 1, span["start"] - begin), F.lit("\n"), F.substring(text, span["end"] + 1, F.lit(REACH)))
+    begin, end = F.greatest(span["start"] - REACH, F.lit(0)), span["end"] + REACH
+    before, after = F.substring(text, begin + 1, span["start"] - begin), F.substring(text, span["end"] + 1, F.lit(REACH))
+    # a word may be cut where the context ends, but not where the text does
+    whole_before = F.when(begin > 0, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
+    whole_after = F.when(end < F.char_length(text), F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
     return F.struct(
         F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"),
-        F.xxhash64(around).alias("context"),
-        F.concat(
-            _terms(text, begin, span["start"] - begin, TERM_BEFORE), _terms(text, span["end"], F.lit(REACH), TERM_AFTER)
-        ).alias("terms"),
+        F.xxhash64(F.concat(before, F.lit("\n"), after)).alias("context"),
+        _terms(F.concat(whole_before, F.lit("\n"), whole_after)).alias("beside"),
     )
 
 
-def revealing_terms(docs: DataFrame, beside: DataFrame, threshold: float, contexts: int) -> DataFrame:
-    """``entity`` and ``term`` of each pair that discloses too much.
-
-    ``beside`` has a row for each ``entity`` of a document and each ``term`` beside it.
-    Occurrences are counted over all of ``docs``.
-    """
-    together = (
-        beside.groupBy("entity", "term", "context")
-        .agg(F.count("*").alias("rows"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= contexts)
-    )
-    pairs = beside.select("entity", "term", "row_key").distinct().join(together, ["entity", "term"], "left_semi")
-    entities = beside.select("entity", "row_key").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    near = beside.select("term", "row_key").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
-    n = float(max(1, docs.count()))
-
-    def discloses(n_term: str) -> Column:
-        shared = F.log(F.lit(n) * F.col("n_both") / (F.col("n_entity") * F.col(n_term)))
-        return (F.col("n_entity") < n) & (shared / F.log(F.lit(n) / F.col("n_entity")) >= threshold)
-
-    # a term occurs at least as often as it stands beside any identifier; so common terms are ruled out already
-    both = stored(
-        pairs.groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"))
-        .join(entities, "entity")
-        .join(near, "term")
-        .where(discloses("n_near")),
-        "term_pairs",
-    )
-    asked = stored(both.select("term").distinct(), "asked_terms")
-    # every document that holds a term, wherever it stands in the text
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))).alias("term"))
-    terms = words.join(asked, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    return both.join(terms, "term").where(discloses("n_term")).select("entity", "term")
-
-
 def _identified(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``row_key``, ``spans`` of identifiers, and what stands ``near`` each of them, for every row."""
-    text = F.coalesce("text", F.lit(""))
+    """Rows whose text holds identifiers: what stands ``near`` each of them, and the ``terms`` of the whole text."""
+    text = F.col("text")
+    found = identifiers(docs.select("doc_id", "text")).where(F.size("pii_spans") > 0)
     return stored(
-        identifiers(docs.select("doc_id", "text")).select(
-            "doc_id",
+        found.select(
+            F.monotonically_increasing_id().alias("row"),
             row_key().alias("row_key"),
-            F.col("pii_spans").alias("spans"),
             F.transform("pii_spans", lambda s: _with_context(s, text)).alias("near"),
+            _terms(text).alias("terms"),
         ),
         "identifiers",
     )
 
 
-def _term_spans(docs: DataFrame, found: DataFrame, threshold: float, contexts: int) -> DataFrame:
-    """``row_key`` and ``term_spans`` of the texts in which a revealing term stands beside its identifier."""
-    near = found.where(F.size("near") > 0).select("row_key", F.explode("near").alias("near"))
-    beside = near.select("row_key", "near.entity", "near.context", F.explode("near.terms").alias("t")).select(
-        "row_key", "entity", "context", "t.term", "t.start", "t.end"
+def revealing_terms(docs: DataFrame, threshold: float, contexts: int) -> DataFrame:
+    """``row_key`` and ``hidden``, the terms that disclose too much of an identifier in the same text."""
+    found = _identified(docs)
+    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
+    n = float(max(1, docs.count()))
+
+    def discloses(n_both: Column) -> Column:
+        shared = F.log(F.lit(n) * n_both / (F.col("n_entity") * F.col("n_term")))
+        return (F.col("n_entity") < n) & (shared / F.log(F.lit(n) / F.col("n_entity")) >= threshold)
+
+    entities = (
+        near.groupBy("entity")
+        .agg(F.count("*").alias("seen"), F.count_distinct("row").alias("n_entity"))
+        .where(F.col("seen") >= contexts)
+        .drop("seen")
     )
-    revealing = stored(revealing_terms(docs, beside, threshold, contexts), "revealing_terms")
-    extra = (
-        beside.join(revealing, ["entity", "term"], "left_semi")
-        .groupBy("row_key")
-        .agg(F.collect_set(F.struct("start", "end", "term")).alias("more"))  # no more than the text has words
-        .select("row_key", F.transform(F.array_sort("more"), lambda m: _as_span(m)).alias("term_spans"))
+    held = stored(near.select("row", "entity").distinct().join(entities, "entity"), "repeated_identifiers")
+    most = held.agg(F.max("n_entity")).first()[0] or 0
+    # both share no more texts than the rarer one has; so common terms are ruled out before any pair is made
+    possible = discloses(F.least("n_entity", "n_term"))
+    words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
+    counted = words.groupBy("term").agg(F.count("*").alias("n_term"))
+    rare = stored(counted.where(F.col("n_term") <= n ** (1 - threshold) * most**threshold + 1), "rare_terms")
+    pairs = stored(
+        found.join(held.select("row").distinct(), "row", "left_semi")
+        .select("row", "row_key", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term"))
+        .join(rare, "term")
+        .join(held, "row")
+        .where(possible),
+        "term_pairs",
+    )
+    scored = (
+        pairs.groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("wordings"))
+        .where(discloses(F.col("n_both")))
+    )
+    beside = (
+        near.join(entities, "entity", "left_semi")
+        .select("entity", "context", F.explode("beside").alias("term"))
+        .groupBy("entity", "term")
+        .agg(F.count_distinct("context").alias("contexts"))
+        .where(F.col("contexts") >= contexts)
     )
-    return stored(extra, "term_spans")
+    revealing = scored.join(beside, ["entity", "term"], "left").where((F.col("wordings") >= contexts) | F.col("contexts").isNotNull())
+    hidden = pairs.join(stored(revealing.select("entity", "term"), "revealing_terms"), ["entity", "term"], "left_semi")
+    # no more than the text has words
+    return stored(hidden.groupBy("row_key").agg(F.collect_set("term").alias("hidden")), "hidden_terms")
+
+
+def _term_spans(text: Column, hidden: Column, spans: Column) -> Column:
+    """Every occurrence of the ``hidden`` terms in ``text`` outside the identifiers' ``spans``."""
+    forms = F.filter(F.array_distinct(matches(text, TERM)), lambda w: F.array_contains(hidden, F.lower(w)))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(forms, "|"), F.lit(r")(?!\p{L})"))
+    found = located(text, pattern, F.regexp_extract_all(text, pattern, F.lit(0)), "term")
+    return F.filter(found, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+
+
+def _with_spans(docs: DataFrame, threshold: float, contexts: int) -> DataFrame:
+    """``row``, ``text``, ``row_key``, ``pii_spans`` and ``term_spans`` of every row of ``docs``."""
+    terms = revealing_terms(docs, threshold, contexts)
+    # identifiers are found again where the text is: that costs less than moving every text to its spans
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", row_key().alias("row_key")).join(terms, "row_key", "left")
+    spans = F.when(F.col("hidden").isNotNull(), _term_spans(F.col("text"), F.col("hidden"), F.col("pii_spans")))
+    return identifiers(rows).withColumn("term_spans", F.coalesce(spans, no_spans()))
 
 
 def private_spans(docs: DataFrame, threshold: float = 0.95, contexts: int = 3) -> DataFrame:
-    """``doc_id``, ``row_key`` and ``spans`` of every row: identifiers by kind, then revealing terms.
+    """``doc_id``, ``row_key``, ``spans`` of identifiers by kind and ``term_spans`` of revealing terms, for every row.
 
     A null or empty text has no spans.  ``row_key`` tells rows apart that share an
     id but not a text; rows equal in both have equal spans.  Other columns are not looked at.
     """
-    found = _identified(docs)
-    terms = _term_spans(docs, found, threshold, contexts)
-    return (
-        found.drop("near")
-        .join(terms, "row_key", "left")
-        .select("doc_id", "row_key", "spans", F.coalesce("term_spans", no_spans()).alias("term_spans"))
-    )
-
-
-def _as_span(m: Column) -> Column:
-    return F.struct(F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["term"].alias("value"))
+    found = _with_spans(docs.select("doc_id", "text"), threshold, contexts)
+    return found.select(F.col("row.doc_id").alias("doc_id"), "row_key", F.col("pii_spans").alias("spans"), "term_spans")
 
 
 def row_key() -> Column:
@@ -175,10 +180,7 @@ def sanitised(docs: DataFrame, threshold: float = 0.95, contexts: int = 3) -> Da
 
     Texts without any stay as they are, null ones too.
     """
-    terms = _term_spans(docs, _identified(docs), threshold, contexts)
-    # identifiers are found again where the text is: that costs less than moving every text to its spans
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", row_key().alias("row_key")).join(terms, "row_key", "left")
-    found = identifiers(rows).withColumn("mask", F.concat("pii_spans", F.coalesce("term_spans", no_spans())))
+    found = _with_spans(docs, threshold, contexts).withColumn("mask", F.concat("pii_spans", "term_spans"))
     return found.select(*[replaced(F.col("text"), F.col("mask")).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
