@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tarmac.llm.tables import stored
+from tarmac.llm.tables import in_blocks, stored
 
 #: Vectors in a bucket, and length classes for each doubling of the length.
 BUCKET, CLASSES = 4000, 8
+#: Queries that one task compares with a bucket at a time.
+ASKED = 2000
 #: Local cosine threshold from which coordinates prune, and how many of them.
 STEEP, COORDINATES = 0.3, 3
 #: Relative slack of bounds against rounding.
@@ -80,8 +82,8 @@ def _searched(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                     found.append(pd.DataFrame({"query_id": own, "vec_id": names, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    asked = queries.select("query_id", "query", "bound", F.col("bucket").alias("bucket"))
-    return asked.groupBy("bucket").cogroup(candidates.groupBy("bucket")).applyInPandas(run, "query_id long, vec_id long, score long")
+    asked, copies = in_blocks(queries.select("query_id", "query", "bound", F.col("bucket").alias("bucket")), candidates, "bucket", ASKED)
+    return asked.groupBy("bucket", "block").cogroup(copies.groupBy("bucket", "block")).applyInPandas(run, "query_id long, vec_id long, score long")
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:

@@ -115,6 +115,19 @@ def answers(rows, k, every):
     return out
 
 
+def group_sizes(monkeypatch, module):
+    """Numbers of queries in the groups that ``module`` makes from now on."""
+    sizes, split = [], module.in_blocks
+
+    def noted(queries, there, key, size):
+        asked, copies = split(queries, there, key, size)
+        sizes.extend(r["count"] for r in asked.groupBy(key, "block").count().collect())
+        return asked, copies
+
+    monkeypatch.setattr(module, "in_blocks", noted)
+    return sizes
+
+
 def test_exact_top_k_equals_all_products(spark):
     rows, vectors = made_up_vectors(spark)
     whole = vectors.where(topk.usable(F.col("vector"))).select("vec_id", topk.whole_steps(F.col("vector"), 256).alias("vector"))
@@ -126,6 +139,19 @@ def test_exact_top_k_equals_all_products(spark):
     assert topk.top_products(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_no_task_of_the_exact_search_gets_all_queries(spark, monkeypatch):
+    monkeypatch.setattr(topk, "ASKED", 50)
+    sizes = group_sizes(monkeypatch, topk)
+    rows, vectors = made_up_vectors(spark)
+    whole = vectors.where(topk.usable(F.col("vector"))).select("vec_id", topk.whole_steps(F.col("vector"), 256).alias("vector"))
+    got = {}
+    for r in topk.top_products(whole, F.lit(True)).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    exact = [(i, np.floor(np.asarray(v) * 256)) for i, v in rows] + [(902, np.zeros(8))]
+    assert got == answers(exact, 5, 1)
+    assert sizes and max(sizes) < 100
+
+
 def test_graph_search_finds_the_nearest(spark):
     rows, vectors = made_up_vectors(spark)
     want, got = answers(rows, 20, 20), {}
