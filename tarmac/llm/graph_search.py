@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tarmac.llm.tables import stored
+from tarmac.llm.tables import in_blocks, stored
 from tarmac.llm.topk import usable
 
 SHARD = 5000
 #: Neighbours of a node, beam width, nodes expanded at once, factor of the pruning, passes over the nodes.
 DEGREE, BEAM, EXPAND, RELAX, PASSES = 32, 64, 4, 1.2, 2
-#: Searches that advance together.
-TOGETHER = 256
+#: Searches that advance together, and queries that one task runs on a shard.
+TOGETHER, ASKED = 256, 2000
 
 
 def lifted(vectors: np.ndarray) -> np.ndarray:
@@ -197,7 +197,8 @@ def nearest(index: DataFrame, queries: DataFrame, k: int, beam: int = 2 * BEAM)
     """
     last = index.agg(F.max("shard")).first()[0] or 0
     asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last))))  # every query asks every shard
-    found = asked.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(_search_shard(k, beam), "query_id long, vec_id long, score double")
+    asked, copies = in_blocks(asked, index, "shard", ASKED)
+    found = asked.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block")).applyInPandas(_search_shard(k, beam), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

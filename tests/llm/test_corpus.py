@@ -162,6 +162,17 @@ def test_graph_search_finds_the_nearest(spark):
     assert graph_search.nearest_neighbours(vectors.where("vec_id > 2000"), F.lit(True)).count() == 0
 
 
+def test_no_task_of_the_graph_search_gets_all_queries(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "ASKED", 50)
+    sizes = group_sizes(monkeypatch, graph_search)
+    rows, vectors = made_up_vectors(spark)
+    want, got = answers(rows, 20, 1), {}
+    for r in graph_search.nearest_neighbours(vectors, F.lit(True)).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(got) == set(want) and all(len(v) == 20 for v in got.values())
+    assert sizes and max(sizes) < 100
+
+
 def test_stages_keep_the_columns_of_documents(spark):
     rows = [(i, f"some text number {i} by a{i}@b.example.org", "en", "s", 9) for i in range(12)] + [(50, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
