@@ -34,7 +34,7 @@ WEAK = {"blob": BLOB, "login": LOGIN, "endpoint": ENDPOINT}
 #: Part of a credential that each kind is, and the parts of which a weak kind needs one nearby.
 PARTS = {"access": "id", "login": "id", "assign": "secret", "hex": "secret", "blob": "secret", "endpoint": "place"}
 NEEDS = {"blob": ["id", "place"], "login": ["secret"], "endpoint": ["secret"]}
-#: Code points between the starts of two parts in one scope.
+#: Most code points between the end of one part and the start of the next in one scope.
 SCOPE = 200
 
 
@@ -77,21 +77,24 @@ def _rank(span: Column, rank: dict[str, int]) -> Column:
 def linked(found: DataFrame) -> DataFrame:
     """``row_key`` and ``extra``: the weak spans that have a complementary part within their scope.
 
-    The join by interval is a window over each text's spans that ranges from
-    ``SCOPE`` before a span's start to ``SCOPE`` after it; so no pair of spans is ever a row.
+    The join by interval is a window over the starts and ends of each text's spans: of all parts that
+    start up to ``SCOPE`` after a span's end, the one that reaches furthest must end no more than
+    ``SCOPE`` before its start.  So no pair of spans is ever a row.
     """
     part = F.create_map(*[F.lit(x) for kv in PARTS.items() for x in kv])
     spans = (
         found.where(F.size("weak") > 0)
         .dropDuplicates(["row_key"])
         .select("row_key", F.explode(F.concat("strong", "weak")).alias("span"))
-        .select("row_key", "span", F.col("span.start").alias("start"), part[F.col("span.kind")].alias("part"))
+        .select("row_key", "span", part[F.col("span.kind")].alias("part"), F.explode(F.array("span.start", "span.end")).alias("at"))
     )
-    scope = Window.partitionBy("row_key").orderBy("start").rangeBetween(-SCOPE, SCOPE)
-    near = {p: F.max(F.col("part") == p).over(scope) for p in ("id", "secret", "place")}
+    scope = Window.partitionBy("row_key").orderBy("at").rangeBetween(Window.unboundedPreceding, SCOPE)
+    starts = F.col("at") == F.col("span.start")
+    reach = {p: F.max(F.when(starts & (F.col("part") == p), F.col("span.end"))).over(scope) for p in ("id", "secret", "place")}
+    near = {p: end >= F.col("span.start") - SCOPE for p, end in reach.items()}
     needed = [(F.col("span.kind") == k) & F.greatest(*[near[p] for p in parts], F.lit(False)) for k, parts in NEEDS.items()]
     report = needed[0] | needed[1] | needed[2]
-    return spans.withColumn("report", report).where("report").groupBy("row_key").agg(F.collect_list("span").alias("extra"))
+    return spans.withColumn("report", report & ~starts).where("report").groupBy("row_key").agg(F.collect_list("span").alias("extra"))
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
