@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.sketches import MinHasher, jaccard_at_least, set_digest, shingle_set
-from tarmac.llm.tables import stored
+from tarmac.llm.tables import in_blocks, stored
 
 BANDS, ROWS = 32, 4
 #: Documents whose texts or signatures one task compares at a time.
@@ -69,7 +69,8 @@ def confirmed(asked: DataFrame, texts: DataFrame, members: DataFrame, shingle_wo
 
     ``asked`` has ``left``, ``block``, ``rights`` (ids of ``members`` in that block) and
     ``groups``, what each of them is linked with already: one link to a group is
-    enough.  A left text travels once to each block that it is compared with.
+    enough.  A left text travels once to each block that it is compared with, and a
+    block that many ask is copied, so that no task holds more than a few thousand texts.
     """
 
     def compare(lefts: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
@@ -87,14 +88,16 @@ def confirmed(asked: DataFrame, texts: DataFrame, members: DataFrame, shingle_wo
                     reached.add(group)
         return pd.DataFrame(links, columns=["left", "right"], dtype="int64")
 
+    asked, copies = in_blocks(asked, members, "block", 4 * BLOCK, by="left", block="part")
     lefts = asked.join(texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text")), "left")
-    return lefts.groupBy("block").cogroup(members.groupBy("block")).applyInPandas(compare, "left long, right long")
+    return lefts.groupBy("block", "part").cogroup(copies.groupBy("block", "part")).applyInPandas(compare, "left long, right long")
 
 
 def mixed_buckets(buckets: DataFrame, labels: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of the buckets that hold several components, with their signatures.
 
-    ``main`` is the bucket's largest component, and ``pieces`` the number of parts to cut it in.
+    ``main`` is the bucket's largest component, ``pieces`` the number of parts to cut the bucket in,
+    and ``turns`` that for its members outside ``main``.
     A bucket of two has been compared in full.
     """
     placed = buckets.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -102,38 +105,43 @@ def mixed_buckets(buckets: DataFrame, labels: DataFrame, classes: DataFrame) ->
         placed.groupBy("bucket", "component")
         .agg(F.count("*").alias("n"))
         .groupBy("bucket")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"))
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"), F.max("n").alias("n_main"))
         .where("parts > 1 and n > 2")
-        .select("bucket", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("pieces"))
+        .select("bucket", "main", *[F.ceil(n / BLOCK).cast("int").alias(c) for c, n in (("pieces", F.col("n")), ("turns", F.col("n") - F.col("n_main")))])
     )
     return stored(placed.join(mixed, "bucket").join(classes.select("doc_id", "signature"), "doc_id"), "mixed_buckets")
 
 
+def asking_and_answering(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members outside their bucket's largest component, and all members, by the ``group`` they meet in.
+
+    Each ``turn`` of a bucket's asking members meets each ``piece`` of the bucket once, and either has about ``BLOCK`` at most.
+    """
+    asks = F.col("component") != F.col("main")
+    rows = members.agg(F.sum(F.col("turns") + F.when(asks, F.col("pieces")).otherwise(0))).first()[0] or 0
+    group = F.pmod(F.xxhash64("bucket", "turn", "piece"), F.lit(1 + rows // (4 * BLOCK))).cast("int")
+    part = lambda parts: F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    outside = members.where(asks).select(*[F.col(c).alias(c) for c in members.columns])
+    asking = outside.withColumn("turn", part("turns")).withColumn("piece", every("pieces"))
+    answering = members.withColumn("piece", part("pieces")).withColumn("turn", every("turns"))
+    return asking.withColumn("group", group), answering.withColumn("group", group)
+
+
 def remaining_candidates(members: DataFrame, blocks: int, percent: int) -> DataFrame:
     """Likely links across components that share a bucket, in the form ``confirmed`` takes.
 
     Only members outside the bucket's largest component ask, and they ask each
     piece of the bucket.  The first band on which a pair agrees reports it, the likeliest first.
     """
-    group = F.pmod(F.xxhash64("bucket", "piece"), F.lit(1 + members.count() // (4 * BLOCK))).cast("int")
-    everyone = (
-        members.withColumn("piece", F.pmod(F.xxhash64("doc_id"), "pieces").cast("int"))
-        .withColumn("group", group)
-        .withColumn("block", block_of("doc_id", blocks))
-    )
-    outside = (
-        members.where("component <> main")
-        .select(*[F.col(c).alias(c) for c in members.columns])
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .withColumn("group", group)
-    )
+    outside, everyone = asking_and_answering(members.withColumn("block", block_of("doc_id", blocks)))
     share = percent / 100
     least = share - DOUBT * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
 
     def compare(asking: pd.DataFrame, answering: pd.DataFrame) -> pd.DataFrame:
-        pieces = dict(list(answering.groupby(["bucket", "piece"])))
+        pieces = dict(list(answering.groupby(["bucket", "turn", "piece"])))
         found = []
-        for key, some in asking.groupby(["bucket", "piece"]):
+        for key, some in asking.groupby(["bucket", "turn", "piece"]):
             if key not in pieces:
                 continue
             piece = pieces[key]
@@ -195,7 +203,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.collect_set("doc_id").alias("rights"))
         .withColumn("groups", F.col("rights"))
     )
-    links = stored(confirmed(stars, texts, members, shingle_words, percent), "confirmed")
+    links = stored(confirmed(stored(stars, "stars"), texts, members, shingle_words, percent), "confirmed")
     labels = stored(connected_components(links).withColumnRenamed("node", "doc_id"), "labels")
     mixed = mixed_buckets(buckets.drop("pivot"), labels, classes)
     likely = stored(remaining_candidates(mixed, blocks, percent), "likely")

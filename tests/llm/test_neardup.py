@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from tarmac.llm import neardup
 from tarmac.llm.components import connected_components
 from tarmac.llm.neardup import drop_near_duplicates, near_duplicates
 
@@ -54,6 +55,24 @@ def test_components_equal_all_pairs(spark):
         assert got == plain_components(rows, size, percent)
 
 
+def test_members_of_a_large_bucket_meet_once_in_groups_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 50)
+    members = spark.sql("select id doc_id, 7L bucket, id component, 0L main, 12 pieces, 12 turns from range(600)")
+    asking, answering = neardup.asking_and_answering(members)
+    for side in (asking, answering):
+        assert max(r["count"] for r in side.groupBy("group").count().collect()) < 12 * 50
+    met = asking.select("group", "turn", "piece", "doc_id").join(answering.select("group", "turn", "piece", "component"), ["group", "turn", "piece"])
+    assert met.count() == met.select("doc_id", "component").distinct().count() == 599 * 600
+
+
+def test_components_with_small_blocks_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 10)
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 5, 80).collect()}
+    assert got == plain_components(rows, 5, 80)
+
+
 def test_kept_rows_and_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c", 7), (2, "a b c", 8), (2, "a b c", 8), (None, "a b c", 9), (3, None, None)], "doc_id long, text string, kept int")
     assert sorted(r.kept or 0 for r in drop_near_duplicates(docs).collect()) == [0, 7, 9]
