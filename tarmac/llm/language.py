@@ -109,6 +109,7 @@ def language_report(docs: DataFrame) -> DataFrame:
 def with_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, whose text has a language: those without a letter go.
 
+    A null ``lang`` becomes the language predicted from the text; labels stay as they are.
     Where no row is labelled, no language can be told and all rows stay.
     """
     model = train(docs.where(~held_out()))
@@ -120,4 +121,6 @@ def with_language(docs: DataFrame) -> DataFrame:
     def language(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.predict(t)[0] for t in texts])
 
-    return docs.where(language("text") != UNKNOWN)
+    # as a deterministic function it would run once for the filter and again for the column
+    told = docs.select(F.struct(*docs.columns).alias("row"), language.asNondeterministic()("text").alias("told")).where(F.col("told") != UNKNOWN)
+    return told.select(*[(F.coalesce("row.lang", "told") if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns])

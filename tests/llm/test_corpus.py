@@ -46,6 +46,7 @@ def test_language_of_held_out_rows(spark):
     assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in (900, 901, 902))
     assert any(r.held_out for r in got.values())
     assert language.with_language(docs).count() == len(rows)
+    assert {r.doc_id: r.lang for r in language.with_language(docs).collect()} == {i: lang or "aa" for i, _, lang in rows}
     assert language.with_language(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(rows + odd)
     assert {r.lang_pred for r in language.predicted(docs, language.train(docs.limit(0))).collect()} == {"und"}
 
