@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import archives, encoding, graph_search, language, licenses, mixing, neardup, privacy, secrets, topk
+from tarmac.llm import archives, benchmarks, encoding, graph_search, language, licenses, mixing, neardup, privacy, secrets, topk
 from tarmac.llm.tables import read
 
 
@@ -61,3 +61,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty nearest embeddings found for every twentieth one."""
     rows = read(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return graph_search.nearest_neighbours(rows, F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document stands in passages of the benchmark."""
+    return benchmarks.benchmark_report(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
