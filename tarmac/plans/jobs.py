@@ -52,6 +52,7 @@ from tarmac.sources.feeds import (
     LAST_DROP,
     PASSENGER_EN_FEED,
     PASSENGER_FR_FEED,
+    Feed,
     read_csv_drops,
     read_feed,
 )
@@ -94,21 +95,33 @@ def read_silver(store: TableStore, table: str, drop: date) -> DataFrame:
     return store.read_drop(table, drop).select(*silver_columns(table))
 
 
-def append_bookings(store: TableStore, rows: DataFrame) -> None:
+def append_bookings(store: TableStore, rows: DataFrame, through: date) -> None:
     """Add the bookings of ``rows`` whose id the stored table lacks; ``drop`` is the drop that first held each.
 
-    Each load is one write with one commit marker: it counts as a whole or not at all.
+    ``rows`` hold all drops up to ``through``.  Each load is one write with one commit marker: it counts as a whole
+    or not at all.
     """
     known = store.read_loads("silver_bookings", BOOKING_LOAD).select("booking_id")
     new = rows.select(*silver_columns("silver_bookings"), "drop").join(known, "booking_id", "left_anti")
-    store.write(new, "silver_bookings", ["drop"])
+    store.write(new, "silver_bookings", ["drop"], through)
+
+
+def lacks_bookings_before(store: TableStore, drop: date) -> bool:
+    """Whether the stored bookings end before the day before ``drop``.
+
+    The table holds every drop up to the last one loaded, drops without a booking included.  A later drop loaded over
+    a gap would take bookings sent again for new ones, and keep their later values for good.
+    """
+    last = store.loaded_through("silver_bookings")
+    return drop > INITIAL_DROP and (last is None or last < drop - timedelta(days=1))
 
 
 def append_drop(store: TableStore, typed: DataFrame, drop: date) -> None:
-    """Add the bookings of one drop whose id the stored table lacks."""
+    """Add the bookings of one drop whose id the stored table lacks; refuse it if earlier drops are missing."""
+    _refuse_booking_gap(store, drop)
     known = store.read_loads("silver_bookings", BOOKING_LOAD)
     new = insert_if_absent(known, typed, "booking_id", BOOKING_VALUE_COLUMNS, drop)
-    store.write(new.withColumn("drop", lit_date(drop)), "silver_bookings", ["drop"])
+    store.write(new.withColumn("drop", lit_date(drop)), "silver_bookings", ["drop"], drop)
 
 
 def write_silver_backfill(w: Warehouse, store: TableStore) -> None:
@@ -138,7 +151,7 @@ def load_silver(spark: SparkSession, source_dir: str, table: str, as_of: date |
 
 def write_silver_backfill_bookings(w: Warehouse, store: TableStore) -> None:
     """Add every booking of the drops up to ``w.as_of``, as first received, that the table lacks."""
-    append_bookings(store, w.first_bookings().withColumn("drop", F.col("first_drop")))
+    append_bookings(store, w.first_bookings().withColumn("drop", F.col("first_drop")), w.as_of)
 
 
 # --------------------------------------------------------------------------
@@ -210,12 +223,28 @@ def _refuse_older(store: TableStore, drop: date) -> None:
         raise ValueError(f"drop {drop} is older than the last drop applied ({last})")
 
 
+def _refuse_booking_gap(store: TableStore, drop: date) -> None:
+    if lacks_bookings_before(store, drop):
+        raise ValueError(f"silver_bookings ends at {store.loaded_through('silver_bookings')}; load the drops before {drop} first")
+
+
+class LandedWarehouse(Warehouse):
+    """The warehouse over the rows that bronze holds, whatever the source offers under the same file names by now."""
+
+    def __init__(self, bronze: Bronze, source_dir: str, drop: date):
+        super().__init__(bronze.spark, source_dir, drop)
+        self.bronze = bronze
+
+    def feed(self, feed: Feed) -> DataFrame:
+        return self.bronze.rows(feed)
+
+
 def run_daily_drop(spark: SparkSession, source_dir: str, store: TableStore, drop: date,
                    bronze: Bronze | None = None) -> DataFrame:
     """Apply one drop end to end and report what changed per entity.
 
-    Lands the drop's five files in bronze (files already landed are skipped),
-    merges the three snapshots into their silver states, appends new
+    Lands the drop's five files in bronze (files already landed are skipped) and
+    goes on with what landed, merges the three snapshots into their silver states, appends new
     bookings, rebuilds gold, and returns per entity the rows received, keys
     new, touched, deactivated and reactivated, and the active and total keys
     after the drop.  A drop older than the last one applied is refused; the
@@ -223,11 +252,13 @@ def run_daily_drop(spark: SparkSession, source_dir: str, store: TableStore, drop
     changes nothing.
     """
     _refuse_older(store, drop)
+    _refuse_booking_gap(store, drop)
     previous = drop - timedelta(days=1)
     w = Warehouse(spark, source_dir, drop)
 
     if bronze is not None:
         bronze.land({f: read_feed(spark, source_dir, f).filter(F.col("drop_date") == lit_date(drop)) for f in FEEDS})
+        w = LandedWarehouse(bronze, source_dir, drop)
 
     reports = []
     for table, (key, attrs) in SNAPSHOT_TABLES.items():
@@ -250,8 +281,7 @@ def run_daily_drop(spark: SparkSession, source_dir: str, store: TableStore, drop
             ).select(F.lit(ENTITY_OF_TABLE[table]).alias("entity"), "*")
         )
 
-    typed = typed_bookings(read_feed(spark, source_dir, BOOKING_FEED).filter(F.col("drop_date") == lit_date(drop)))
-    append_drop(store, typed, drop)
+    append_drop(store, typed_bookings(w.feed(BOOKING_FEED).filter(F.col("drop_date") == lit_date(drop))), drop)
     bookings_now = read_silver(store, "silver_bookings", drop)
     zero = F.lit(0).cast("bigint")
     reports.append(
@@ -266,7 +296,7 @@ def run_daily_drop(spark: SparkSession, source_dir: str, store: TableStore, drop
 
     refresh_gold(store, drop)
 
-    received = _rows_received(spark, source_dir, drop)
+    received = _rows_received(w, drop)
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -278,13 +308,13 @@ def run_daily_drop(spark: SparkSession, source_dir: str, store: TableStore, drop
     )
 
 
-def _rows_received(spark: SparkSession, source_dir: str, drop: date) -> DataFrame:
+def _rows_received(w: Warehouse, drop: date) -> DataFrame:
     entity = {
         AIRPORT_FEED.table: "airports", FLIGHT_FEED.table: "flights", PASSENGER_EN_FEED.table: "passengers",
         PASSENGER_FR_FEED.table: "passengers", BOOKING_FEED.table: "bookings",
     }
     parts = [
-        read_feed(spark, source_dir, f).filter(F.col("drop_date") == lit_date(drop))
+        w.feed(f).filter(F.col("drop_date") == lit_date(drop))
         .select(F.lit(entity[f.table]).alias("entity")) for f in FEEDS
     ]
     rows = parts[0]
@@ -375,6 +405,8 @@ def daily_drop_run(spark: SparkSession, source_dir: str, drop: date | str = date
     previous = d - timedelta(days=1)
     if d > INITIAL_DROP and any(previous not in store.completed_drops(t) for t in SNAPSHOT_TABLES):
         write_silver_backfill(Warehouse(spark, source_dir, previous), store)
+    elif lacks_bookings_before(store, d):
+        write_silver_backfill_bookings(Warehouse(spark, source_dir, previous), store)
     return run_daily_drop(spark, source_dir, store, d, bronze)
 
 

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import lit_date
 from tarmac.operators.conform import typed_bookings
 from tarmac.plans import reports
-from tarmac.plans.jobs import BOOKING_LOAD, append_drop, backfill, write_silver_backfill_bookings
+from tarmac.plans.jobs import BOOKING_LOAD, append_drop, backfill, lacks_bookings_before, write_silver_backfill_bookings
 from tarmac.plans.storage import TableStore
 from tarmac.plans.warehouse import Warehouse, eur_cents
-from tarmac.sources.feeds import BOOKING_FEED, INITIAL_DROP, LAST_DROP, read_feed
+from tarmac.sources.feeds import BOOKING_FEED, LAST_DROP, read_feed
 
 
 def insert_if_absent(spark: SparkSession, source_dir: str, drop: date | str = date(2025, 9, 15),
                      root: str | None = None) -> DataFrame:
     """Append one drop's new bookings to the stored table; return what the table holds of that drop.
 
-    An empty table is first filled with the drops before.  A rerun appends nothing.
+    A table that lacks drops before is first filled with them.  A rerun appends nothing.
     """
     d = drop if isinstance(drop, date) else date.fromisoformat(drop)
     store = TableStore(spark, root)
-    if d > INITIAL_DROP and not store.exists("silver_bookings"):
+    if lacks_bookings_before(store, d):
         write_silver_backfill_bookings(Warehouse(spark, source_dir, d - timedelta(days=1)), store)
     rows = read_feed(spark, source_dir, BOOKING_FEED).filter(F.col("drop_date") == lit_date(d))
     append_drop(store, typed_bookings(rows), d)

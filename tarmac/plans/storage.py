@@ -41,8 +41,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def _new_version() -> str:
-    return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def _new_version(through: date | None = None) -> str:
+    return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}" + (f"_through_{through}" if through else "")
 
 
 class TableStore:
@@ -92,13 +92,19 @@ class TableStore:
             return none
         return self.spark.read.option("basePath", self.table_dir(table)).schema(schema).parquet(*paths).select(*none.columns)
 
-    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    def loaded_through(self, table: str) -> date | None:
+        """The last drop named by any complete load of ``table``."""
+        named = [v.split("_through_")[1] for v in self.versions(table) if "_through_" in v]
+        return max(map(date.fromisoformat, named), default=None)
+
+    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None, through: date | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and return it as stored.
 
         With ``partition_by``, rows are first rebalanced by those columns, so that the number of
-        files follows the size of the data and not the number of tasks.
+        files follows the size of the data and not the number of tasks.  ``through`` names the last drop
+        that the table holds with this load, in the version's name, so that it counts exactly when the load does.
         """
-        path = f"{self.table_dir(table)}/{_new_version()}"
+        path = f"{self.table_dir(table)}/{_new_version(through)}"
         if partition_by:
             df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
             return self.spark.read.schema(df.schema).parquet(path)  # without rows there is no file to tell the schema

@@ -120,3 +120,32 @@ def test_alerts_do_not_depend_on_batches(spark, sf001):
         stream.run(f"{root}/_checkpoints/overbooking")
     assert len(stream.applied()) == 3
     assert as_bag(stream.alerts().collect()) == as_bag(streams.overbooking_alerts(spark, sf001).collect())
+
+
+def test_bookings_stored_up_to_an_earlier_drop_are_filled_up(spark, sf001):
+    early, d = date(2025, 9, 5), date(2025, 9, 15)
+    root = _root(spark)
+    jobs.silver_bookings(spark, sf001, early, root)
+    appended = as_bag(publish.insert_if_absent(spark, sf001, d, root).collect())
+    assert appended == as_bag(publish.insert_if_absent(spark, sf001, d).collect())
+    assert as_bag(jobs.silver_bookings(spark, sf001, root=root).collect()) == as_bag(jobs.silver_bookings(spark, sf001).collect())
+
+
+def test_daily_drop_over_a_gap_in_the_bookings(spark, sf001):
+    root, d = _root(spark), date(2025, 9, 4)
+    for load in (jobs.silver_airports, jobs.silver_flights, jobs.silver_passengers):
+        load(spark, sf001, date(2025, 9, 3), root)
+    store = TableStore(spark, root)
+    with pytest.raises(ValueError, match="silver_bookings ends at None"):
+        jobs.run_daily_drop(spark, sf001, store, d)
+    assert not store.exists("fact_booking")
+    assert as_bag(jobs.daily_drop_run(spark, sf001, d, root).collect()) == as_bag(jobs.daily_drop_run(spark, sf001, d).collect())
+
+
+def test_landed_file_offered_with_other_content_changes_no_layer(spark, sf001, scratch_dir):
+    root, d = _root(spark), date(2025, 9, 3)
+    first = as_bag(jobs.daily_drop_run(spark, sf001, d, root).collect())
+    for f in FEEDS:  # the same files, with one row in three left out
+        kept = read_feed(spark, sf001, f).filter(f"drop_date < '2025-09-03' or xxhash64({f.key}) % 3 != 0")
+        kept.write.parquet(f"{scratch_dir}/{f.table}.parquet")
+    assert as_bag(jobs.daily_drop_run(spark, scratch_dir, d, root).collect()) == first
