@@ -107,9 +107,9 @@ class TableStore:
         path = f"{self.table_dir(table)}/{_new_version(through)}"
         if partition_by:
             df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
-            return self.spark.read.schema(df.schema).parquet(path)  # without rows there is no file to tell the schema
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        else:
+            df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)  # without rows there may be no file to tell the schema
 
     # tables kept per drop, for jobs that carry a state from day to day
     def completed_drops(self, table: str) -> list[date]:
