@@ -15,6 +15,7 @@ from tarmac.plans.storage import TableStore
 from tarmac.sources.bronze import Bronze
 from tarmac.sources.feeds import read_feed
 from tarmac.streaming.drops import BookingStream, DropStream, FlightSnapshotStream, OverbookingStream
+from tarmac.streaming.flights import RescheduleStream, StalledFlightStream
 
 
 def _run(spark: SparkSession, source_dir: str, root: str | None, make: type[DropStream]) -> DropStream:
@@ -49,3 +50,13 @@ def flight_snapshot_stream_merge(spark: SparkSession, source_dir: str, root: str
 def overbooking_alerts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Every cabin that ever held more bookings than seats, with the first drop after which it did."""
     return _run(spark, source_dir, root, OverbookingStream).alerts()
+
+
+def stalled_flight_alerts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Flights yet to depart that got no booking for five days, each wait with the drop that raised the alert."""
+    return _run(spark, source_dir, root, StalledFlightStream).raised()
+
+
+def reschedule_notices(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every passenger whose flight moved after they booked, with the drop on which they are told."""
+    return _run(spark, source_dir, root, RescheduleStream).raised()

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tarmac.plans import jobs, publish
 from tarmac.plans.storage import TableStore, default_root
 from tarmac.sources.bronze import Bronze
-from tarmac.sources.feeds import BOOKING_FEED, FEEDS, SEAT_FEED, read_feed
+from tarmac.sources.feeds import BOOKING_FEED, FEEDS, read_feed
 from tarmac.streaming import jobs as streams
 from tarmac.streaming.drops import BookingStream, OverbookingStream
+from tarmac.streaming.flights import RescheduleStream, StalledFlightStream
 
 from .helpers import as_bag
 
@@ -111,15 +112,21 @@ def test_drops_streamed_in_two_batches_equal_one_pass(spark, sf001):
     assert as_bag(stream.bookings().collect()) == as_bag(whole.collect())
 
 
-def test_alerts_do_not_depend_on_batches(spark, sf001):
+@pytest.mark.parametrize("make, result, job", [
+    (OverbookingStream, "alerts", streams.overbooking_alerts),
+    (StalledFlightStream, "raised", streams.stalled_flight_alerts),
+    (RescheduleStream, "raised", streams.reschedule_notices),
+])
+def test_alerts_do_not_depend_on_batches(spark, sf001, make, result, job):
     root = _root(spark)
     bronze = Bronze(spark, f"{root}/bronze")
-    stream = OverbookingStream(spark, bronze, TableStore(spark, root))
-    for until in ("2025-09-04", "2025-09-20", "2025-09-30"):
-        bronze.land({f: read_feed(spark, sf001, f).filter(F.col("drop_date") <= until) for f in (BOOKING_FEED, SEAT_FEED)})
-        stream.run(f"{root}/_checkpoints/overbooking")
-    assert len(stream.applied()) == 3
-    assert as_bag(stream.alerts().collect()) == as_bag(streams.overbooking_alerts(spark, sf001).collect())
+    for until in ("2025-09-04", "2025-09-20", "2025-09-21", "2025-09-30"):
+        stream = make(spark, bronze, TableStore(spark, root))  # a new one each time, as after a restart
+        bronze.land({f: read_feed(spark, sf001, f).filter(F.col("drop_date") <= until) for f in (make.feed, *make.other_feeds)})
+        stream.run(f"{root}/_checkpoints/{make.name}")
+    assert len(stream.applied()) == 4
+    got = as_bag(getattr(stream, result)().collect())
+    assert got and got == as_bag(job(spark, sf001).collect())
 
 
 def test_bookings_stored_up_to_an_earlier_drop_are_filled_up(spark, sf001):
