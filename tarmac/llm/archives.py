@@ -17,6 +17,7 @@ import struct
 import uuid
 import zipfile
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import pandas as pd
@@ -31,6 +32,8 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of a package that one read fetches.
 RANGE = 8_000_000
+#: What one task reads, about.
+TASK = 4 * RANGE
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -153,7 +156,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
         .where("n > 1")
         .select("digest", "response_id")
     )
-    refers_to = F.when(F.col("response_id") != F.col("page_id"), F.col("response_id")).alias("refers_to")
+    refers_to = F.when(F.col("response_id") != F.col("page_id"), F.col("response_id")).cast("string").alias("refers_to")  # pandas would round long ids beside nulls
     rows = own.join(stored(repeated, "repeated_payloads"), "digest", "left").select("page_id", "url", "html", refers_to)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,8 +171,8 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
             with package.open(RECORDS, "w", force_zip64=True) as member:
                 batch: pd.DataFrame | None = first
                 while batch is not None:
-                    for page, url, text, refers in batch.astype({"refers_to": "Int64"}).itertuples(index=False):
-                        packed = gzip.compress(record(page, url, text, None if pd.isna(refers) else int(refers), date), 1, mtime=0)
+                    for page, url, text, refers in batch.itertuples(index=False):
+                        packed = gzip.compress(record(page, url, text, int(refers) if isinstance(refers, str) else None, date), 1, mtime=0)
                         member.write(packed)
                         index.append(json.dumps({"page": int(page), "offset": offset, "length": len(packed)}))
                         offset += len(packed)
@@ -183,7 +186,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of the packages that ``archives`` lists, with its payload.
 
-    A first step reads only directories and indexes and cuts each package into ranges;
+    ``archives`` has ``archive`` and ``bytes``.  A first step reads only directories and indexes and cuts each package into ranges;
     a second one reads the ranges in parallel.
     """
 
@@ -213,10 +216,11 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 with system.open_input_file(name) as file:
                     file.seek(int(start))
                     rows = [parsed(gzip.decompress(file.read(int(n)))) for n in lengths]
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns, dtype=object).astype({"refers_to": "Int64"})
 
     found = archives.select("archive").mapInPandas(ranges, "archive string, start long, lengths array<long>")
-    spread = found.repartition("archive", "start")
+    total = archives.agg(F.sum("bytes")).first()[0] or 0
+    spread = found.repartition(ceil(total / TASK) or 1, "archive", "start")  # the list is tiny, what it names is not
     return spread.mapInPandas(
         records,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",

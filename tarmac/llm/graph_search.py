@@ -147,19 +147,21 @@ def graph_index(vectors: DataFrame, k: int) -> DataFrame:
     """
     copies = Window.partitionBy("vector").orderBy("vec_id")
     distinct = stored(
-        vectors.withColumn("copy", F.row_number().over(copies))
+        vectors.withColumn("copy", F.dense_rank().over(copies))
         .where(F.col("copy") <= k + 1)
         .groupBy("vector")
-        .agg(F.array_sort(F.collect_list("vec_id")).alias("ids")),
+        .agg(F.array_sort(F.collect_set("vec_id")).alias("ids")),
         "distinct_vectors",
     )
     shards = max(1, ceil(distinct.count() / SHARD))
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.reset_index(drop=True)
-        graph = build_graph(lifted(np.stack(rows["vector"]).astype(np.float64)))
-        return rows.assign(node=np.arange(len(rows)), neighbours=list(graph.astype(np.int32)))[["shard", "node", "vector", "ids", "neighbours"]]
+        graphs = []
+        for _, same in rows.groupby(rows["vector"].str.len()):  # one graph for each width, nodes counted from 0
+            graph = build_graph(lifted(np.stack(same["vector"]).astype(np.float64)))
+            graphs.append(same.assign(node=np.arange(len(same)), neighbours=list(graph.astype(np.int32))))
+        return pd.concat(graphs)[["shard", "node", "vector", "ids", "neighbours"]]
 
     schema = "shard int, node int, vector array<double>, ids array<long>, neighbours array<int>"
     return stored(dealt.groupBy("shard").applyInPandas(build, schema), "graphs")
@@ -168,28 +170,35 @@ def graph_index(vectors: DataFrame, k: int) -> DataFrame:
 def _search_shard(k: int, beam: int):
     def search(asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
-        if asked.empty or shard.empty:
-            return none
-        shard = shard.sort_values("node")
-        vectors, graph = np.stack(shard["vector"]), np.stack(shard["neighbours"]).astype(np.int64)
-        points, ids, queries = lifted(vectors), shard["ids"].to_numpy(), np.stack(asked["query"])
-        entries, found = entry_points(points), [none]
-        flat = np.hstack([queries, np.zeros((len(queries), 1))]).astype(np.float32)
-        for at in range(0, len(queries), TOGETHER):
-            nodes, _ = beam_search(points, graph, entries, flat[at : at + TOGETHER], beam)
-            for own, query, near in zip(asked["query_id"].iloc[at:], queries[at:], nodes):
-                near = near[near >= 0]
-                scores = (vectors[near] * query).sum(axis=1)
-                counts = [len(ids[i]) for i in near]
-                names, scores = np.concatenate(ids[near]), np.repeat(scores, counts)
-                names, scores = names[names != own], scores[names != own]
-                best = np.lexsort((names, -scores))[:k]
-                found.append(pd.DataFrame({"query_id": own, "vec_id": names[best], "score": scores[best]}))
-        return pd.concat(found)
+        widths = shard.groupby(shard["vector"].str.len())
+        found = [_searched(asked[asked["query"].str.len() == width], same, k, beam) for width, same in widths]
+        return pd.concat([none, *(f for part in found for f in part)])
 
     return search
 
 
+def _searched(asked: pd.DataFrame, shard: pd.DataFrame, k: int, beam: int) -> list[pd.DataFrame]:
+    """Answers of a graph to the queries of its width."""
+    if asked.empty:
+        return []
+    shard = shard.sort_values("node")
+    vectors, graph = np.stack(shard["vector"]), np.stack(shard["neighbours"]).astype(np.int64)
+    points, ids, queries = lifted(vectors), shard["ids"].to_numpy(), np.stack(asked["query"])
+    entries, found = entry_points(points), []
+    flat = np.hstack([queries, np.zeros((len(queries), 1))]).astype(np.float32)
+    for at in range(0, len(queries), TOGETHER):
+        nodes, _ = beam_search(points, graph, entries, flat[at : at + TOGETHER], beam)
+        for own, query, near in zip(asked["query_id"].iloc[at:], queries[at:], nodes):
+            near = near[near >= 0]
+            scores = (vectors[near] * query).sum(axis=1)
+            counts = [len(ids[i]) for i in near]
+            names, scores = np.concatenate(ids[near]), np.repeat(scores, counts)
+            names, scores = names[names != own], scores[names != own]
+            best = np.lexsort((names, -scores))[:k]
+            found.append(pd.DataFrame({"query_id": own, "vec_id": names[best], "score": scores[best]}))
+    return found
+
+
 def nearest(index: DataFrame, queries: DataFrame, k: int, beam: int = 2 * BEAM) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the k nearest found for each row of ``queries``.
 
@@ -207,7 +216,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     """The k nearest rows found for each row of ``vectors`` that ``is_query`` picks.
 
     Rows with a null id take no part, nor do vectors that are null or zero or hold a null or a
-    number that is not finite.  All vectors have one width; other columns are not looked at.
+    number that is not finite.  Vectors meet only those of their own width.  Repeated rows count once; other columns are not looked at.
     """
     own = F.transform("vector", lambda x: x.cast("double"))
     able = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).where(F.exists("vector", lambda x: x != 0))

@@ -155,6 +155,6 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     sizes = stored(_sized(docs), "document_sizes")
     shares = source_shares(sizes)
     plan = mixing_plan(sizes, shares, **options)
-    rows = docs.withColumn("mix_source", _source())
+    rows = docs.select("doc_id", _source().alias("mix_source"), F.struct("*").alias("row"))  # no name of theirs can clash
     blocks = shares.select("mix_source", "blocks")
-    return _blocked(rows, blocks, options.get("seed", 1)).join(plan, ["mix_source", "mix_block"]).select(*docs.columns)
+    return _blocked(rows, blocks, options.get("seed", 1)).join(plan, ["mix_source", "mix_block"]).select("row.*")

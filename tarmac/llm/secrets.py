@@ -60,8 +60,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     other = F.size("access") + F.size("login") + F.size("endpoint") > 0
     found = found.withColumn("blob", F.when(other, matches(text, BLOB)).otherwise(none))
     spans = lambda kinds: F.concat(*[located(text, p, F.col(k), k) for k, p in kinds.items()])
-    rank = {k: i for i, k in enumerate(KINDS | WEAK)}
-    by_start = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(_rank(a, rank) - _rank(b, rank))
+    by_start = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(_rank(a) - _rank(b))
     return found.select(
         "doc_id",
         F.xxhash64("doc_id", "text").alias("row_key"),
@@ -70,8 +69,9 @@ def candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _rank(span: Column, rank: dict[str, int]) -> Column:
-    return F.get(F.array(*[F.lit(k) for k in rank.values()]), F.array_position(F.array(*map(F.lit, rank)), span["kind"]).cast("int") - 1)
+def _rank(span: Column) -> Column:
+    """Place of a span's kind among all kinds as listed."""
+    return F.array_position(F.array(*map(F.lit, KINDS | WEAK)), span["kind"]).cast("int")
 
 
 def linked(found: DataFrame) -> DataFrame:
@@ -109,8 +109,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 
 def secrets_report(docs: DataFrame) -> DataFrame:
-    """One row per document: strong secrets counted by kind, a digest of their spans, and all spans by start."""
-    by_start = F.array_sort(F.transform(F.concat("strong", "extra"), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
+    """One row per document: strong secrets counted by kind, a digest of their spans, and all spans by start, then kind as listed."""
+    by_start = F.array_sort(F.transform(F.concat("strong", "extra"), lambda s: F.struct(s["start"].alias("start"), _rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return secret_spans(docs).select(
         "doc_id",
         *[count_of(F.col("strong"), k).alias(f"n_{k}") for k in KINDS],

@@ -91,7 +91,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector``, whole numbers.  Every other row is a
     candidate; ties go to the smaller id.  Rows with a null id, a null vector or a null
-    component take no part, and vectors meet only those of their own width.  Products must fit 64 bits.
+    component take no part, and vectors meet only those of their own width.  Repeated rows count once; of different
+    vectors with one id, each is a candidate and any one may ask.  Products must fit 64 bits.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
@@ -99,7 +100,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     # of equal vectors only the k + 1 smallest ids can be in an answer
     copies = Window.partitionBy("vector").orderBy("vec_id")
     level = F.coalesce(F.floor(F.log2("length") * CLASSES), F.lit(-(10**6)))
-    able = stored(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).withColumn("level", level), "candidates")
+    first = rows.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1)
+    once = first.withColumn("before", F.lag("vec_id").over(copies)).where("before is null or before != vec_id").drop("before")
+    able = stored(once.withColumn("level", level), "candidates")
     levels = able.groupBy("level").agg(F.ceil(F.count("*") / BUCKET).alias("pieces"))
     name = F.xxhash64("level", "piece")
     placed = stored(
@@ -107,7 +110,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         "length_buckets",
     )
     buckets = placed.groupBy("bucket").agg(F.max("length").alias("longest"), F.count("*").alias("n"))
-    queries = stored(rows.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("length").alias("query_length")), "queries")
+    queries = stored(rows.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("length").alias("query_length")).dropDuplicates(["query_id"]), "queries")
     head = buckets.orderBy(F.desc("longest"), "bucket").limit(1).select("bucket").collect()
     if not head:
         return queries.select("query_id", F.lit(1).alias("rank"), F.lit(0).cast("long").alias("vec_id"), F.lit(0).cast("long").alias("score")).limit(0)

@@ -63,6 +63,12 @@ def test_archives_give_back_every_payload(spark, scratch_dir):
     assert archives.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_archives_keep_long_page_ids(spark):
+    last = 2**53 + 3
+    pages = spark.createDataFrame([(last - 2, "u", "same"), (last, "u", "same"), (2**62 + 1, "u", "other")], "page_id long, url string, html string")
+    assert {r.page_id: r.refers_to for r in archives.archive_round_trip(pages).collect()} == {last - 2: last, last: None, 2**62 + 1: None}
+
+
 def test_package_directories():
     class File(io.BytesIO):
         def size(self):
@@ -140,6 +146,15 @@ def test_exact_top_k_equals_all_products(spark):
     assert topk.top_products(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    vectors = [(1, [1, 2]), (2, [1, 2]), (3, [1, 2]), (4, [3, 0]), (5, [0, 1, 1]), (6, [2, 2, 2])]
+    rows = spark.createDataFrame(vectors * 3, "vec_id long, vector array<long>")
+    got = [tuple(r) for r in topk.top_products(rows, F.col("vec_id").isin(1, 5), k=3).orderBy("query_id", "rank").collect()]
+    assert got == [(1, 1, 2, 5), (1, 2, 3, 5), (1, 3, 4, 3), (5, 1, 6, 4)]
+    near = graph_search.nearest_neighbours(rows, F.col("vec_id").isin(1, 5), k=3).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in near] == got
+
+
 def test_no_task_of_the_exact_search_gets_all_queries(spark, monkeypatch):
     monkeypatch.setattr(topk, "ASKED", 50)
     sizes = group_sizes(monkeypatch, topk)
@@ -177,6 +192,7 @@ def test_no_task_of_the_graph_search_gets_all_queries(spark, monkeypatch):
 def test_stages_keep_the_columns_of_documents(spark):
     rows = [(i, f"some text number {i} by a{i}@b.example.org", "en", "s", 9) for i in range(12)] + [(50, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.withColumns({c: F.lit(1) for c in ("blocks", "mix_pass", "mix_source", "row")})  # names that the stages use themselves
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, "")
