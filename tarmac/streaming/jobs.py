@@ -16,6 +16,7 @@ from tarmac.sources.bronze import Bronze
 from tarmac.sources.feeds import read_feed
 from tarmac.streaming.drops import BookingStream, DropStream, FlightSnapshotStream, OverbookingStream
 from tarmac.streaming.flights import RescheduleStream, StalledFlightStream
+from tarmac.streaming.visits import VisitStream
 
 
 def _run(spark: SparkSession, source_dir: str, root: str | None, make: type[DropStream]) -> DropStream:
@@ -60,3 +61,10 @@ def stalled_flight_alerts(spark: SparkSession, source_dir: str, root: str | None
 def reschedule_notices(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Every passenger whose flight moved after they booked, with the drop on which they are told."""
     return _run(spark, source_dir, root, RescheduleStream).raised()
+
+
+def user_sessions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every user's visits, with how long they last and what they bought, after streaming all events."""
+    stream = VisitStream(spark, TableStore(spark, root))
+    stream.run(f"{source_dir}/events.parquet*")  # a pattern: Spark streams folders or patterns, and this may be one file
+    return stream.visits()
