@@ -77,6 +77,10 @@ class TableStore:
         return bool(self.versions(table))
 
     # reading and writing
+    def new_version(self, table: str, through: date | None = None) -> str:
+        """The folder that the next version of ``table`` goes to."""
+        return f"{self.table_dir(table)}/{_new_version(through)}"
+
     def read(self, table: str) -> DataFrame:
         """The newest complete version of ``table``."""
         vs = self.versions(table)
@@ -104,7 +108,7 @@ class TableStore:
         files follows the size of the data and not the number of tasks.  ``through`` names the last drop
         that the table holds with this load, in the version's name, so that it counts exactly when the load does.
         """
-        path = f"{self.table_dir(table)}/{_new_version(through)}"
+        path = self.new_version(table, through)
         if partition_by:
             df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
         else:
