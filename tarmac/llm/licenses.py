@@ -2,13 +2,14 @@
 
 Every notice of the index has a key phrase that must stand word for word.
 Corpus document frequencies tell which words of a phrase are rarest; a text is
-looked at closely only if it holds such words.  Their positions, less their
-offsets in the phrase, must agree on where the phrase starts, and the whole
-phrase is then verified there.
+looked at closely only if it holds such words.  An index tells in which notices
+they stand and where.  Positions in the text, less those in a notice, must agree on
+where its phrase starts, and the whole phrase is then verified there.
 """
 
 from __future__ import annotations
 
+import json
 from math import log
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: What parts words, once texts are in lower case: ASCII other than letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Postings count notices in steps of the first number, and places in a text from the second.
+NOTICE, START = 2**32, 2**31
 
 
 class Notice(NamedTuple):
@@ -67,45 +70,77 @@ def word_weights(docs: DataFrame, notices: list[Notice] = NOTICES) -> dict[str,
     return {w: log(1 + (1 + found.get("", 0)) / (1 + found.get(w, 0))) for w in words}
 
 
-def _starts(word: str, offset: int) -> Column:
-    """Where a phrase starts if its word at ``offset`` is each of the text's ``word``."""
-    return F.transform(F.filter("_hits", lambda h: h["word"] == word), lambda h: h["at"] - offset)
+def _constant(value: list | dict, kind: str) -> Column:
+    """Nested data as one expression, which Spark reads once while it plans."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _places(notice: Notice, weights: dict[str, float]) -> Column:
-    """Where the notice's phrase stands, from ``_hits`` and ``_words``."""
-    phrase, wording = notice.phrase.split(), notice.wording.split()
-    rare = sorted(dict.fromkeys(phrase), key=lambda w: (-weights[w], w))[:2]
-    starts = [_starts(w, phrase.index(w)) for w in rare]
-    agreed = starts[0] if len(starts) == 1 else F.array_intersect(*starts)
-    lead = next(k for k in range(len(wording)) if wording[k : k + len(phrase)] == phrase)
-    total = sum(weights[w] for w in wording)
+def _rarest_first(phrase: str, weights: dict[str, float]) -> list[str]:
+    return sorted(dict.fromkeys(phrase.split()), key=lambda w: (-weights[w], w))
 
-    def place(start: Column) -> Column:
-        aligned = sum(
-            (F.when(F.get("_words", start + (k - lead)) == w, weights[w]).otherwise(0.0) for k, w in enumerate(wording)), F.lit(0.0)
-        )
+
+def _postings(notices: list[Notice], weights: dict[str, float], rank: int) -> Column:
+    """For each word that is its notice's rarest but ``rank``: in which notices it stands, and where.
+
+    A posting is one number, so that adding a place in a text gives a notice and where it would start there.
+    """
+    found: dict[str, list[int]] = {}
+    for k, notice in enumerate(notices):
+        rare = _rarest_first(notice.phrase, weights)
+        word = rare[min(rank, len(rare) - 1)]
+        found.setdefault(word, []).append(k * NOTICE + START - notice.phrase.split().index(word))
+    return _constant(found, "map<string,array<bigint>>")
+
+
+def _table(notices: list[Notice], weights: dict[str, float]) -> Column:
+    """The notices as one literal; ``lead`` is where the phrase begins in the usual wording."""
+    rows = []
+    for notice in notices:
+        phrase, wording = notice.phrase.split(), notice.wording.split()
+        lead = next(k for k in range(len(wording)) if wording[k : k + len(phrase)] == phrase)
+        rows.append({"label": notice.label, "base": notice.base, "phrase": phrase, "wording": wording, "weights": [weights[w] for w in wording], "lead": lead})
+    return _constant(rows, "array<struct<label:string,base:boolean,phrase:array<string>,wording:array<string>,weights:array<double>,lead:int>>")
+
+
+def _places(notices: list[Notice], weights: dict[str, float]) -> Column:
+    """Where the phrases of all notices stand, from ``_hits`` and ``_words``."""
+    table = _table(notices, weights)
+
+    def starts(rank: int) -> Column:
+        postings = _postings(notices, weights, rank)
+        here = lambda h: F.transform(F.coalesce(F.try_element_at(postings, h["word"]), F.array().cast("array<bigint>")), lambda p: p + h["at"])
+        return F.flatten(F.transform("_hits", here))
+
+    candidate = lambda key: F.struct(
+        F.get(table, F.floor(key / F.lit(NOTICE)).cast("int")).alias("notice"), (F.pmod(key, F.lit(NOTICE)) - START).cast("int").alias("start"))
+    stands = lambda c: (c["start"] >= 0) & (F.slice("_words", F.greatest(c["start"], F.lit(0)) + 1, F.size(c["notice"]["phrase"])) == c["notice"]["phrase"])
+
+    def place(c: Column) -> Column:
+        notice, total = c["notice"], lambda parts: F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)
+        there = lambda k: F.get("_words", c["start"] + k - notice["lead"])
+        aligned = F.transform(notice["wording"], lambda w, k: F.when(there(k) == w, F.get(notice["weights"], k)).otherwise(0.0))
         return F.struct(
-            F.lit(notice.label).alias("label"),
-            F.lit(notice.base).alias("base"),
-            (start - F.when(F.get("_words", F.lit(0)) == "", 1).otherwise(0)).cast("long").alias("at"),
-            F.least(aligned / total, F.lit(1.0)).alias("score"),
+            notice["label"].alias("label"),
+            notice["base"].alias("base"),
+            (c["start"] - F.when(F.get("_words", F.lit(0)) == "", 1).otherwise(0)).cast("long").alias("at"),
+            F.least(total(aligned) / total(notice["weights"]), F.lit(1.0)).alias("score"),
         )
 
-    whole = lambda s: (s >= 0) & (F.slice("_words", F.greatest(s, F.lit(0)) + 1, len(phrase)) == _literal(phrase))
-    return F.transform(F.filter(agreed, whole), place)
+    return F.transform(F.filter(F.transform(F.array_intersect(starts(0), starts(1)), candidate), stands), place)
 
 
 def license_mentions(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFrame:
     """``doc_id``, ``n_words`` and ``places`` (label, base, at, score) of every row.
 
+    ``notices`` can be hundreds, since they are data that one expression looks up, not code of their own.
+
     ``at`` counts words from 0.  A null or empty text has no words and no
     places.  Columns other than ``doc_id`` and ``text`` are not looked at, and
     repeated rows are answered one by one.
     """
     weights = word_weights(docs, notices)
-    rare = sorted({w for n in notices for w in sorted(n.phrase.split(), key=lambda w: (-weights[w], w))[:1]})
-    anchors = sorted({w for n in notices for w in sorted(dict.fromkeys(n.phrase.split()), key=lambda w: (-weights[w], w))[:2]})
+    rare = sorted({_rarest_first(n.phrase, weights)[0] for n in notices})
+    anchors = sorted({w for n in notices for w in _rarest_first(n.phrase, weights)[:2]})
     hit = lambda w, i: F.when(w.isin(anchors), F.struct(w.alias("word"), i.alias("at")))
     none = F.array().cast("array<struct<word:string,at:int>>")
     split = docs.select("doc_id", _words(F.col("text")).alias("_words"))
@@ -116,7 +151,7 @@ def license_mentions(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFr
         .alias("_hits"),
     )
     empty_ends = sum((F.when(F.element_at("_words", k) == "", 1).otherwise(0) for k in (1, -1)), F.lit(0))
-    places = F.when(F.size("_hits") > 0, F.concat(*[_places(n, weights) for n in notices]))
+    places = F.when(F.size("_hits") > 0, _places(notices, weights))
     return held.select(
         "doc_id",
         F.greatest(F.size("_words") - empty_ends, F.lit(0)).cast("long").alias("n_words"),
