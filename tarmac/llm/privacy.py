@@ -16,7 +16,7 @@ different contexts, so that copies of one text prove nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.spans import count_of, located, matches, no_spans, replaced, written
@@ -95,6 +95,16 @@ def _identified(docs: DataFrame) -> DataFrame:
     )
 
 
+def _alike(held: DataFrame, name: str, count: str) -> DataFrame:
+    """Each ``name`` of ``held`` with ``like``, the smallest one that stands in exactly the same rows.
+
+    Two hashes of the rows stand for their set.  As they share a text, no more are alike than a text holds.
+    """
+    rows = [F.bit_xor(F.xxhash64("row")).alias("rows"), F.bit_xor(F.xxhash64("row", F.lit(count))).alias("rows_again")]
+    same = Window.partitionBy(count, "rows", "rows_again")
+    return held.groupBy(name, count).agg(*rows).select(name, F.min(name).over(same).alias("like"))
+
+
 def revealing_terms(docs: DataFrame, threshold: float, contexts: int) -> DataFrame:
     """``row_key`` and ``hidden``, the terms that disclose too much of an identifier in the same text."""
     found = _identified(docs)
@@ -118,28 +128,44 @@ def revealing_terms(docs: DataFrame, threshold: float, contexts: int) -> DataFra
     words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     counted = words.groupBy("term").agg(F.count("*").alias("n_term"))
     rare = stored(counted.where(F.col("n_term") <= n ** (1 - threshold) * most**threshold + 1), "rare_terms")
-    pairs = stored(
+    words_held = stored(
         found.join(held.select("row").distinct(), "row", "left_semi")
         .select("row", "row_key", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term"))
-        .join(rare, "term")
-        .join(held, "row")
+        .join(rare, "term"),
+        "held_terms",
+    )
+    # a list of addresses and names would give their product in pairs; those that share all their texts need only one
+    terms, owners = stored(_alike(words_held, "term", "n_term"), "terms_alike"), stored(_alike(held, "entity", "n_entity"), "identifiers_alike")
+    pairs = stored(
+        words_held.join(terms.where("term = like"), "term", "left_semi")
+        .join(held.join(owners.where("entity = like"), "entity", "left_semi"), "row")
         .where(possible),
         "term_pairs",
     )
-    scored = (
+    scored = stored(
         pairs.groupBy("entity", "term", "n_entity", "n_term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("wordings"))
         .where(discloses(F.col("n_both")))
+        .select("entity", "term", "wordings"),
+        "disclosing_terms",
     )
     beside = (
         near.join(entities, "entity", "left_semi")
-        .select("entity", "context", F.explode("beside").alias("term"))
-        .groupBy("entity", "term")
+        .select("entity", "context", F.explode("beside").alias("word"))
+        .groupBy("entity", "word")
         .agg(F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") >= contexts)
+        .join(owners.select("entity", F.col("like").alias("owner")), "entity")
+        .join(terms.select(F.col("term").alias("word"), F.col("like").alias("term")), "word")
+        .select(F.col("owner").alias("entity"), "term", "word")
+        .distinct()
+    )
+    by_wording = pairs.join(scored.where(F.col("wordings") >= contexts), ["entity", "term"], "left_semi")
+    by_context = pairs.join(beside.join(scored, ["entity", "term"], "left_semi"), ["entity", "term"])
+    hidden = (
+        by_wording.select("row_key", F.col("term").alias("like")).distinct().join(terms, "like").select("row_key", "term")
+        .unionByName(by_context.select("row_key", F.col("word").alias("term")))
     )
-    revealing = scored.join(beside, ["entity", "term"], "left").where((F.col("wordings") >= contexts) | F.col("contexts").isNotNull())
-    hidden = pairs.join(stored(revealing.select("entity", "term"), "revealing_terms"), ["entity", "term"], "left_semi")
     # no more than the text has words
     return stored(hidden.groupBy("row_key").agg(F.collect_set("term").alias("hidden")), "hidden_terms")
 

@@ -26,8 +26,9 @@ def located(text: Column, pattern: str, found: Column, kind: str) -> Column:
 
     What stands between matches tells where each one starts.
     """
-    gaps = F.split(text, pattern, -1)
-    steps = F.transform(found, lambda m, i: F.struct(F.char_length(F.get(gaps, i)).alias("gap"), m.alias("value")))
+    # zipped, and not looked up by position: the text would be split again for each match
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+    steps = F.zip_with(gaps, found, lambda gap, m: F.struct(F.char_length(gap).alias("gap"), m.alias("value")))
     start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
 
     def add(done: Column, step: Column) -> Column:
