@@ -15,6 +15,7 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def default_root(spark: SparkSession) -> str:
@@ -41,8 +42,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def _new_version(through: date | None = None) -> str:
-    return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}" + (f"_through_{through}" if through else "")
+def _new_version(through: date | None = None, without: date | None = None) -> str:
+    named = (f"_without_{without}" if without else "") + (f"_through_{through}" if through else "")
+    return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}{named}"
 
 
 class TableStore:
@@ -77,9 +79,9 @@ class TableStore:
         return bool(self.versions(table))
 
     # reading and writing
-    def new_version(self, table: str, through: date | None = None) -> str:
+    def new_version(self, table: str, through: date | None = None, without: date | None = None) -> str:
         """The folder that the next version of ``table`` goes to."""
-        return f"{self.table_dir(table)}/{_new_version(through)}"
+        return f"{self.table_dir(table)}/{_new_version(through, without)}"
 
     def read(self, table: str) -> DataFrame:
         """The newest complete version of ``table``."""
@@ -89,26 +91,39 @@ class TableStore:
         return self.spark.read.parquet(f"{self.table_dir(table)}/{vs[-1]}")
 
     def read_loads(self, table: str, schema: str) -> DataFrame:
-        """Rows of all complete versions of a table to which each write adds; none if there is no version."""
-        paths = [f"{self.table_dir(table)}/{v}" for v in self.versions(table)]
+        """Rows of all complete versions of a table to which each write adds; none if there is no version.
+
+        A version written ``without`` a drop hides what older versions hold of it.
+        """
         none = self.spark.createDataFrame([], schema)
-        if not paths:
-            return none
-        return self.spark.read.option("basePath", self.table_dir(table)).schema(schema).parquet(*paths).select(*none.columns)
+        reader = self.spark.read.option("basePath", self.table_dir(table)).schema(schema)
+
+        def rows(versions: list[str]) -> DataFrame:
+            cut = max((i for i, v in enumerate(versions) if "_without_" in v), default=0)
+            newest = reader.parquet(*[f"{self.table_dir(table)}/{v}" for v in versions[cut:]]).select(*none.columns)
+            if cut == 0:
+                return newest
+            hidden = date.fromisoformat(versions[cut].split("_without_")[1].split("_")[0])
+            return rows(versions[:cut]).where(F.col("drop") != F.lit(hidden)).unionByName(newest)
+
+        versions = self.versions(table)
+        return rows(versions) if versions else none
 
     def loaded_through(self, table: str) -> date | None:
         """The last drop named by any complete load of ``table``."""
         named = [v.split("_through_")[1] for v in self.versions(table) if "_through_" in v]
         return max(map(date.fromisoformat, named), default=None)
 
-    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None, through: date | None = None) -> DataFrame:
+    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None, through: date | None = None,
+              without: date | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and return it as stored.
 
         With ``partition_by``, rows are first rebalanced by those columns, so that the number of
         files follows the size of the data and not the number of tasks.  ``through`` names the last drop
         that the table holds with this load, in the version's name, so that it counts exactly when the load does.
+        ``without`` names a drop that this load takes out of all loads before it.
         """
-        path = self.new_version(table, through)
+        path = self.new_version(table, through, without)
         if partition_by:
             df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
         else:

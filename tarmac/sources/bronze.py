@@ -5,13 +5,15 @@ log records each landed file with the run that landed it; the log is
 written after the rows, so it is the commit marker.  A file already in the
 log is never landed again, even if offered with other content, and readers
 only see rows of logged runs, so rows left by a crashed run stay invisible
-and a rerun lands the file cleanly.
+and a rerun lands the file cleanly.  Files taken back are listed in a second
+log; they count as never landed, so corrected ones can land under their names.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tarmac.plans.storage import ensure_checkpoint_dir
 from tarmac.sources.feeds import Feed
 
 LOG = "_landed"
+TAKEN_BACK = "_taken_back"
 LOG_SCHEMA = "file_name string, feed string, drop_date date, row_count bigint, run_id string"
 
 
@@ -47,7 +50,15 @@ class Bronze:
         path = f"{self.root}/{LOG}"
         if not self._exists(f"{path}/_SUCCESS"):
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(path)
+        landed = self.spark.read.schema(LOG_SCHEMA).parquet(path)
+        back = f"{self.root}/{TAKEN_BACK}"
+        if not self._exists(f"{back}/_SUCCESS"):
+            return landed
+        return landed.join(self.spark.read.schema(LOG_SCHEMA).parquet(back), ["file_name", "run_id"], "left_anti").select(*landed.columns)
+
+    def take_back(self, drop: date) -> None:
+        """Take all files of ``drop`` out; doing so again changes nothing."""
+        self.log().where(F.col("drop_date") == F.lit(drop)).checkpoint().write.mode("append").parquet(f"{self.root}/{TAKEN_BACK}")
 
     def rows(self, feed: Feed) -> DataFrame:
         """Landed rows of one feed, from committed runs only."""
