@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans.storage import ensure_checkpoint_dir
+from tarmac.plans.storage import ensure_checkpoint_dir, unsorted_writes
 from tarmac.sources.feeds import Feed
 
 LOG = "_landed"
@@ -105,13 +105,15 @@ class Bronze:
             fresh = files.join(landed_names, "file_name", "left_anti").select(
                 "file_name", F.lit(feed.file_base).alias("feed"), "drop_date", "row_count", F.lit(run_id).alias("run_id")
             ).checkpoint()
-            new_rows = rows.join(fresh.select("file_name"), "file_name", "left_semi")
-            (
-                new_rows.select("file_name", *feed.columns, F.lit(run_id).alias("run_id"), "drop_date")
-                .write.mode("append")
-                .partitionBy("drop_date")
-                .parquet(f"{self.root}/{feed.file_base}")
-            )
+            # One short row for each file: the delivered rows stay where they are read.
+            new_rows = rows.join(F.broadcast(fresh.select("file_name")), "file_name", "left_semi")
+            with unsorted_writes(self.spark):
+                (
+                    new_rows.select("file_name", *feed.columns, F.lit(run_id).alias("run_id"), "drop_date")
+                    .write.mode("append")
+                    .partitionBy("drop_date")
+                    .parquet(f"{self.root}/{feed.file_base}")
+                )
             entries.append(fresh)
         log = entries[0]
         for e in entries[1:]:
