@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from tarmac.operators.events import first_receipt
 from tarmac.sources.bronze import Bronze
 from tarmac.sources.feeds import SEAT_FEED
 
@@ -36,3 +37,11 @@ def test_landing_does_not_sort_the_delivered_rows(spark, scratch_dir, open_files
     assert spark.conf.get(SETTING) == "0"
     assert sorted(tuple(r) for r in bronze.rows(SEAT_FEED).collect()) == sorted(rows)
     assert not bronze.land({SEAT_FEED: feed}).collect()
+
+
+def test_first_receipt_sorts_only_what_is_dealt_out_by_key(spark):
+    rows = spark.createDataFrame([(date(2025, 9, 1), "b1", "v")], "drop_date date, booking_id string, v string")
+    plan = first_receipt(rows, "booking_id", ["v"])._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange hashpartitioning", 1)
+    assert "Sort" in after
+    assert "Sort" not in before
