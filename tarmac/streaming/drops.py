@@ -28,7 +28,7 @@ from tarmac.functions.columns import exact_amount, lit_date, money, run_timestam
 from tarmac.operators.conform import flights_conform, typed_bookings
 from tarmac.operators.events import BOOKING_VALUE_COLUMNS, first_receipt
 from tarmac.operators.snapshot import merge_snapshot
-from tarmac.plans.storage import TableStore
+from tarmac.plans.storage import TableStore, unsorted_writes
 from tarmac.plans.warehouse import CURRENCY_RATES, FLIGHT_ATTRIBUTES, RATE_TYPE
 from tarmac.sources.bronze import LOG, LOG_SCHEMA, Bronze
 from tarmac.sources.feeds import BOOKING_FEED, FLIGHT_FEED, INITIAL_DROP, SEAT_FEED, Feed
@@ -160,10 +160,11 @@ class BookingStream(DropStream):
             "booking_id", *BOOKING_VALUE_COLUMNS, run_timestamp("first_drop").alias("insert_timestamp"),
             F.col("first_drop").alias("drop"),
         )
-        (
-            new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("drop").parquet(self._silver())
-        )
+        with unsorted_writes(self.spark):
+            (
+                new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("drop").parquet(self._silver())
+            )
         first, last = files[0][0], files[-1][0]
         return self.spark.read.parquet(self._silver()).filter(
             (F.col("drop") >= lit_date(first)) & (F.col("drop") <= lit_date(last))
