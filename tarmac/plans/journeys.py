@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from tarmac.plans.warehouse import Warehouse
 LONGEST_STOP = "24 hours"
 #: A sequence of routes is reported from this many passengers on.
 MIN_PASSENGERS = 50
+#: Passengers whose later routes are counted together.
+GROUP_ROWS = 50_000
 
 
 def _at(day: Column, time: Column) -> Column:
@@ -65,21 +70,72 @@ def journeys(flights: DataFrame, longest_stop: str = LONGEST_STOP) -> DataFrame:
     return found.select("passenger_id", touched[0].alias("src"), F.element_at(touched, -1).alias("dst"), (F.size(touched) - 1).alias("flights"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``number`` each, from 0 without gaps."""
+    counted = rows.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    return rows.sparkSession.createDataFrame(counted, rows.schema.simpleString()[7:-1].replace(":", " ") + ", number int")
+
+
+def continuations(reached: DataFrame, rows: int, min_passengers: int, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """``sequence``, ``route`` and ``passengers`` where at least ``min_passengers`` fly ``route`` after ``sequence``.
+
+    ``reached`` has a row for each ``sequence`` and passenger who flies it: its ``passengers``, ``passenger_id`` and
+    ``later``, the distinct routes flown after it.  A passenger's later routes travel as one array, so that
+    pairs of routes are counted where they meet and never become rows.  Sequences with more than ``group_rows``
+    passengers are counted in parts.
+    """
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        pairs = np.repeat(group["sequence"].to_numpy("int64") << 32, group["later"].str.len()) | np.concatenate(group["later"].to_numpy())
+        found, passengers = np.unique(pairs, return_counts=True)
+        in_parts = np.isin(found >> 32, group.loc[group["parts"] > 1, "sequence"])
+        kept = in_parts | (passengers >= min_passengers)
+        return pd.DataFrame({"sequence": found[kept] >> 32, "route": found[kept] & 0xFFFFFFFF, "passengers": passengers[kept]})
+
+    parted = reached.filter(F.size("later") > 0).withColumn("parts", F.ceil(F.col("passengers") / group_rows).cast("int"))
+    part = F.pmod(F.xxhash64("passenger_id"), "parts")
+    group = F.pmod(F.xxhash64("sequence", part), F.lit(1 + rows // group_rows)).cast("int")
+    counts = parted.select(group.alias("group"), "sequence", "parts", "later").groupBy("group").applyInPandas(
+        count, "sequence int, route int, passengers long")
+    return counts.groupBy("sequence", "route").agg(F.sum("passengers").alias("passengers")).filter(F.col("passengers") >= min_passengers)
+
+
 def frequent_sequences(flights: DataFrame, store: TableStore, min_passengers: int = MIN_PASSENGERS) -> DataFrame:
     """``routes`` that at least ``min_passengers`` fly in this order, each departing later than the one before.
 
-    Mined by prefix projection.  Flights of a passenger that depart together have no order, so they share a place in
-    their sequence, and at most one of them can be part of a pattern.
+    Sequences grow by one route at a time, as only frequent ones can be part of longer ones.  For each passenger of a
+    sequence it is enough to know when they can have flown it first: whatever departs later continues it.
     """
-    together = flights.groupBy("passenger_id", "departure").agg(F.collect_set(F.concat_ws(">", "src", "dst")).alias("routes"))
-    flown = together.groupBy("passenger_id").agg(F.array_sort(F.collect_list(F.struct("departure", "routes"))).alias("flown"))
-    sequences = store.write(flown.select(F.col("flown.routes").alias("sequence")), "flown_routes")
-    share = (min_passengers - 0.5) / max(sequences.count(), 1)
-    if share > 1:
-        return sequences.sparkSession.createDataFrame([], "routes string, legs int, passengers long")
-    miner = PrefixSpan(minSupport=share, maxPatternLength=2**31 - 1)
-    found = miner.findFrequentSequentialPatterns(sequences).filter(F.forall("sequence", lambda places: F.size(places) == 1))
-    return found.select(F.array_join(F.flatten("sequence"), ",").alias("routes"), F.size("sequence").alias("legs"), F.col("freq").alias("passengers"))
+    flown = store.write(flights.select("passenger_id", "departure", F.concat_ws(">", "src", "dst").alias("routes")), "flown_routes")
+    often = flown.groupBy("routes").agg(F.count_distinct("passenger_id").alias("passengers")).filter(F.col("passengers") >= min_passengers)
+    single = store.write(_numbered(store.write(often, "frequent_routes")), "numbered_routes")
+    names = single.select(F.col("number").alias("route"), F.col("routes").alias("next"))
+    in_order = F.array_sort(F.collect_list(F.struct("departure", F.col("number").alias("route"), F.col("passengers").cast("int").alias("often"))))
+    legs = store.write(
+        flown.join(single, "routes").groupBy("passenger_id").agg(in_order.alias("legs")).select(
+            "passenger_id", *[F.col(f"legs.{c}").alias(c) for c in ("departure", "route", "often")]),
+        "frequent_legs")
+    placed = legs.select("*", F.posexplode("route").alias("place", "sequence"))
+    reached = placed.filter(F.array_position("route", F.col("sequence")) == F.col("place") + 1).select(
+        "sequence", F.get("often", "place").alias("passengers"), "passenger_id", F.get("departure", "place").alias("end"), "departure", "route")
+    # legs are in order: those that depart after ``end`` are as many as come before it from the back
+    count_after = F.array_position(F.reverse("departure"), F.col("end")).cast("int") - 1
+    after = lambda column: F.slice(column, F.size(column) - count_after + 1, count_after)
+    found, sequences = [single], single
+    while rows := sequences.agg(F.sum("passengers")).first()[0]:
+        later = F.array_distinct(after("route"))
+        more = store.write(continuations(reached.withColumn("later", later), rows, min_passengers), "continuations")
+        longer = more.join(sequences.select(F.col("number").alias("sequence"), "routes"), "sequence").join(names, "route").select(
+            "sequence", "route", "passengers", F.concat_ws(",", "routes", "next").alias("routes"))
+        sequences = store.write(_numbered(store.write(longer, "longer_sequences")), "numbered_sequences")
+        found.append(sequences)
+        go_on = reached.join(sequences.select("sequence").distinct(), "sequence", "left_semi")
+        flies = go_on.select("sequence", "passenger_id", F.inline(F.arrays_zip(after("departure").alias("departure"), after("route").alias("route"))))
+        ends = flies.join(sequences.select("sequence", "route", "number", "passengers"), ["sequence", "route"]).groupBy(
+            F.col("number").alias("sequence"), "passengers", "passenger_id").agg(F.min("departure").alias("end"))
+        reached = store.write(ends, "reached").join(legs.drop("often"), "passenger_id")
+    return reduce(DataFrame.unionByName, [
+        s.select("routes", F.lit(k).alias("legs"), "passengers") for k, s in enumerate(found, 1)])
 
 
 def journey_demand(spark: SparkSession, source_dir: str) -> DataFrame:

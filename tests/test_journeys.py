@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tarmac.plans.journeys import booked_flights, frequent_sequences, journey_demand, journeys
+from tarmac.plans.journeys import booked_flights, continuations, frequent_sequences, journey_demand, journeys
 from tarmac.plans.reference_sql import over_warehouse_tables
 from tarmac.plans.storage import TableStore
 from tarmac.plans.warehouse import Warehouse
@@ -100,3 +100,11 @@ def test_sequences_of_whole_tables(spark, sf001, scratch_dir):
     rows = [r for r in duck(sf001).execute(over_warehouse_tables(BOOKED)).fetchall() if None not in r[:5]]
     got = {tuple(r) for r in frequent_sequences(booked_flights(Warehouse(spark, sf001)), TableStore(spark, scratch_dir), 20).collect()}
     assert got == sequences_by_hand(rows, 20)
+
+
+@pytest.mark.parametrize("group_rows", [3, 1000])
+def test_continuations_of_a_popular_route_are_counted_in_parts(spark, group_rows):
+    rows = [(s, 40, f"P{p}", [7, 8] if p % 2 else [8]) for s in (1, 2) for p in range(40)] + [(3, 4, f"P{p}", [9]) for p in range(4)]
+    reached = spark.createDataFrame(rows, "sequence int, passengers long, passenger_id string, later array<int>")
+    got = {tuple(r) for r in continuations(reached, len(rows), 5, group_rows).collect()}
+    assert got == {(1, 7, 20), (1, 8, 40), (2, 7, 20), (2, 8, 40)}
