@@ -57,6 +57,7 @@ def test_bookings_taken_in_are_not_sorted_by_drop(spark, scratch_dir, open_files
     assert sorted(r["booking_id"] for r in stream.bookings().collect()) == ["B0", "B1", "B2"]
     if make is BookingStream:
         assert [tuple(r) for r in stream.daily_revenue().collect()] == [(date(2025, 9, 1), "EUR", 3, 31.5, 31.5)]
+        assert [tuple(r) for r in stream.late_counts().collect()] == [(date(2025, 9, 1), 3, 0)]
 
 
 def assert_dealt_out_before_sorting(rows):
