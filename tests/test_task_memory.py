@@ -12,6 +12,7 @@ from tarmac.plans.storage import TableStore
 from tarmac.sources.bronze import Bronze
 from tarmac.sources.feeds import BOOKING_FEED, SEAT_FEED
 from tarmac.streaming.drops import BookingStream
+from tarmac.streaming.flights import RescheduleStream
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -43,6 +44,7 @@ def test_landing_does_not_sort_the_delivered_rows(spark, scratch_dir, open_files
 
 @pytest.mark.parametrize("make", [
     BookingStream,
+    RescheduleStream,
 ])
 def test_bookings_taken_in_are_not_sorted_by_drop(spark, scratch_dir, open_files, make):
     columns = ", ".join(["drop_date date", "file_name string", *[f"{c} string" for c in BOOKING_FEED.columns]])
