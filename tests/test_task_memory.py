@@ -11,7 +11,7 @@ from tarmac.operators.events import first_receipt
 from tarmac.plans.storage import TableStore
 from tarmac.sources.bronze import Bronze
 from tarmac.sources.feeds import BOOKING_FEED, SEAT_FEED
-from tarmac.streaming.drops import BookingStream
+from tarmac.streaming.drops import BookingStream, OverbookingStream
 from tarmac.streaming.flights import RescheduleStream, StalledFlightStream
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
@@ -44,6 +44,7 @@ def test_landing_does_not_sort_the_delivered_rows(spark, scratch_dir, open_files
 
 @pytest.mark.parametrize("make", [
     BookingStream,
+    OverbookingStream,
     StalledFlightStream,
     RescheduleStream,
 ])
