@@ -9,6 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tarmac.operators.events import first_receipt
 from tarmac.plans.storage import TableStore
+from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.bronze import Bronze
 from tarmac.sources.feeds import BOOKING_FEED, SEAT_FEED
 from tarmac.streaming.drops import BookingStream, OverbookingStream
@@ -74,3 +75,7 @@ def assert_dealt_out_before_sorting(rows):
 def test_first_receipt_sorts_only_what_is_dealt_out_by_key(spark):
     rows = spark.createDataFrame([(date(2025, 9, 1), "b1", "v")], "drop_date date, booking_id string, v string")
     assert_dealt_out_before_sorting(first_receipt(rows, "booking_id", ["v"]))
+
+
+def test_booked_journeys_sort_only_what_is_dealt_out_by_key(spark, sf001):
+    assert_dealt_out_before_sorting(Warehouse(spark, sf001).silver_bookings())
