@@ -101,6 +101,7 @@ def test_more_bookings_are_shared_by_more_tasks(spark, monkeypatch):
     (BookingStream, "late_counts"),
     (RescheduleStream, "raised"),
     (StalledFlightStream, "raised"),
+    (OverbookingStream, "alerts"),
 ])
 def test_more_streamed_bookings_are_shared_by_more_tasks(spark, scratch_dir, monkeypatch, make, result):
     monkeypatch.setattr(events, "TASK_ROWS", 1)
