@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_overnight
+from tarmac.operators.events import deal_out
 from tarmac.plans.storage import TableStore
 from tarmac.plans.warehouse import Warehouse
+from tarmac.sources.feeds import BOOKING_FEED
 
 #: A connecting flight leaves at most so long after the landing.
 LONGEST_STOP = "24 hours"
@@ -37,8 +39,9 @@ def booked_flights(w: Warehouse) -> DataFrame:
         _at(F.col("flight_date"), F.col("departure_time")).alias("departure"),
         F.when(F.col("arrival_time").isNotNull(), _at(lands, F.col("arrival_time"))).alias("arrival"),
     )
-    booked = w.silver_bookings().filter("passenger_id is not null").select("passenger_id", "flight_id").distinct()
-    return booked.join(timed, "flight_id")
+    booked = w.silver_bookings().filter("passenger_id is not null and flight_id is not null").select("passenger_id", "flight_id")
+    by_flight = deal_out(booked, "flight_id", counted=w.feed(BOOKING_FEED))  # for the join, too
+    return by_flight.distinct().join(timed, "flight_id")
 
 
 def journeys(flights: DataFrame, longest_stop: str = LONGEST_STOP) -> DataFrame:
@@ -140,7 +143,8 @@ def frequent_sequences(flights: DataFrame, store: TableStore, min_passengers: in
 
 def journey_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journeys, flights and passengers between the first and last airport of whole journeys."""
-    flights = booked_flights(Warehouse(spark, source_dir)).filter("arrival is not null")
+    w = Warehouse(spark, source_dir)
+    flights = deal_out(booked_flights(w).filter("arrival is not null"), "passenger_id", counted=w.feed(BOOKING_FEED))
     return journeys(flights).groupBy(F.col("src").alias("origin_airport_id"), F.col("dst").alias("destination_airport_id")).agg(
         F.count("*").alias("journeys"), F.count_if(F.col("flights") > 1).alias("connecting_journeys"),
         F.sum("flights").alias("flights"), F.count_distinct("passenger_id").alias("passengers"))

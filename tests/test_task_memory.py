@@ -10,10 +10,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tarmac.operators import events
 from tarmac.operators.events import first_receipt
+from tarmac.plans.journeys import journey_demand
 from tarmac.plans.storage import TableStore
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.bronze import Bronze
-from tarmac.sources.feeds import BOOKING_FEED, SEAT_FEED
+from tarmac.sources.feeds import BOOKING_FEED, SEAT_FEED, read_feed
 from tarmac.streaming.drops import BookingStream, OverbookingStream
 from tarmac.streaming.flights import RescheduleStream, StalledFlightStream
 
@@ -96,6 +97,12 @@ def test_more_bookings_are_shared_by_more_tasks(spark, monkeypatch):
         assert shares(first_receipt(rows, "booking_id", ["v"])) == [("booking_id", 1 + n // 10)]
 
 
+def test_more_journeys_are_shared_by_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(events, "TASK_ROWS", 50)
+    tasks = 1 + read_feed(spark, sf001, BOOKING_FEED).count() // 50
+    assert {(key, tasks) for key in ("booking_id", "flight_id", "passenger_id")} <= set(shares(journey_demand(spark, sf001)))
+
+
 @pytest.mark.parametrize("make, result", [
     (BookingStream, "daily_revenue"),
     (BookingStream, "late_counts"),
