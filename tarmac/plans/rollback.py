@@ -1,8 +1,9 @@
 """Take back a faulty drop after later drops were loaded, as if it had never been delivered.
 
 The drop's files leave bronze first, so that corrected files can land under the
-same names.  The snapshot tables are then built from the drops that remain.
-Of the bookings, the far larger table, only those that the drop was the first to
+same names.  In the snapshot tables, only keys that the drop listed first or last,
+or was the first to miss, are then built again from the drops that remain; all
+others stay as stored.  Of the bookings, only those that the drop was the first to
 hold are read and written.  Gold follows from the corrected silver.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import lit_date, null_safe_differs, run_timestamp
@@ -37,6 +38,22 @@ def _corrected_state(rows: DataFrame, table: str, faulty: date, drop: date) -> D
     )
 
 
+def _depends_on(faulty: date) -> Column:
+    """Whether a row of a state after a later drop would differ without ``faulty``.
+
+    It does if its key was first listed by that drop, last listed by it (and missed on the next day), or missed by it first.
+    """
+    missed = F.col("deleted_date").between(lit_date(faulty), lit_date(faulty + timedelta(days=1)))
+    return (F.col("insert_timestamp") == run_timestamp(lit_date(faulty))) | F.coalesce(missed, F.lit(False))
+
+
+def _without_drop(stored: DataFrame, keys: DataFrame, rows: DataFrame, table: str, faulty: date, drop: date) -> DataFrame:
+    """The ``stored`` state after the later ``drop``, with the rows of ``keys``, which depend on ``faulty``, built again from ``rows``."""
+    again = _corrected_state(rows.join(keys, SNAPSHOT_TABLES[table][0], "left_semi"), table, faulty, drop)
+    kept = stored.where(~_depends_on(faulty)).withColumn("change", F.lit(None).cast("string"))
+    return kept.select(*again.columns).unionByName(again)
+
+
 def _received_later(taken: DataFrame, rows: DataFrame, faulty: date, last: date) -> DataFrame:
     """The ``taken`` bookings as first received after ``faulty``; without those that never came again."""
     later = rows.where((F.col("drop_date") > lit_date(faulty)) & (F.col("drop_date") <= lit_date(last)))
@@ -73,8 +90,16 @@ def take_back_drop(store: TableStore, bronze: Bronze, source_dir: str, faulty: d
         before = read_silver(store, table, last)
         # states of earlier days too: a drop that is run again starts from the day before
         for drop in (d for d in store.completed_drops(table) if d >= faulty):
-            store.write_drop(_corrected_state(snapshots[table], table, faulty, drop), table, drop)
-        changes.append(_changes(before, read_silver(store, table, last), ENTITY_OF_TABLE[table], key))
+            if drop == faulty:
+                state = _corrected_state(snapshots[table], table, faulty, drop)
+            else:
+                stored = store.read_drop(table, drop)
+                # stored, so that Spark knows how few they are before it joins them
+                keys = store.write(stored.where(_depends_on(faulty)).select(key), f"corrected_keys/{table}")
+                state = _without_drop(stored, keys, snapshots[table], table, faulty, drop)
+            store.write_drop(state, table, drop)
+        after = read_silver(store, table, last).join(keys, key, "left_semi")
+        changes.append(_changes(before.where(_depends_on(faulty)), after, ENTITY_OF_TABLE[table], key))
     taken = store.read_loads("silver_bookings", BOOKING_LOAD).where(F.col("drop") == lit_date(faulty))
     again = store.write(_received_later(taken, landed.typed_bookings(), faulty, last), "silver_bookings", ["drop"], last, without=faulty)
     changes.append(_changes(taken, again, "bookings", "booking_id"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 from pyspark.sql import functions as F
 
-from tarmac.plans import jobs
+from tarmac.operators.snapshot import current_state
+from tarmac.plans import jobs, rollback
 from tarmac.plans.rollback import faulty_drop_rollback, take_back_drop
 from tarmac.plans.storage import TableStore, default_root
 from tarmac.sources.bronze import Bronze
@@ -37,3 +39,18 @@ def test_every_layer_forgets_the_drop_and_takes_corrected_files(spark, sf001, sc
     corrected = read_feed(spark, sf001, BOOKING_FEED).where(F.col("drop_date") == F.lit(FAULTY)).limit(3)
     assert bronze.land({BOOKING_FEED: corrected}).count() == 1
     assert bronze.rows(BOOKING_FEED).where(F.col("drop_date") == F.lit(FAULTY)).count() == 3
+
+
+def test_keys_that_do_not_depend_on_the_drop_stay_as_stored(spark):
+    """Airports listed in every combination of six drops, of which the fourth is taken back."""
+    drops = [date(2025, 8, 31) + timedelta(days=k) for k in range(6)]
+    faulty, last = drops[3], drops[-1]
+    rows = [(d, "".join(map(str, listed)), f"X{d.day}", "name", "city", "country")
+            for listed in product((0, 1), repeat=6) for d, here in zip(drops, listed) if here]
+    listings = spark.createDataFrame(rows, "drop_date date, airport_id string, iata_code string, airport_name string, city string, country string")
+    remaining = listings.where(F.col("drop_date") != F.lit(faulty))
+    stored = current_state(listings, "airport_id", ["iata_code", "airport_name", "city", "country"], last)
+    keys = stored.where(rollback._depends_on(faulty)).select("airport_id")
+    assert 0 < keys.count() < stored.count() / 2
+    got = rollback._without_drop(stored, keys, remaining, "silver_airports", faulty, last)
+    assert as_bag(got.collect()) == as_bag(rollback._corrected_state(remaining, "silver_airports", faulty, last).collect())

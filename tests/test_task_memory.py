@@ -10,6 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tarmac.operators import events
 from tarmac.operators.events import first_receipt
+from tarmac.operators.snapshot import current_state
 from tarmac.plans.journeys import journey_demand
 from tarmac.plans.storage import TableStore
 from tarmac.plans.warehouse import Warehouse
@@ -97,6 +98,15 @@ def test_more_bookings_are_shared_by_more_tasks(spark, monkeypatch):
         assert shares(first_receipt(rows, "booking_id", ["v"])) == [("booking_id", 1 + n // 10)]
 
 
+def test_more_listings_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(events, "TASK_ROWS", 10)
+    for n in (195, 950):
+        rows = spark.createDataFrame([(date(2025, 8, 31), f"k{k}", "v") for k in range(n)], "drop_date date, k string, v string")
+        state = current_state(rows, "k", ["v"], date(2025, 8, 31))
+        assert shares(state) == [("k", 1 + n // 10)]
+        assert state.count() == n
+
+
 def test_more_journeys_are_shared_by_more_tasks(spark, sf001, monkeypatch):
     monkeypatch.setattr(events, "TASK_ROWS", 50)
     tasks = 1 + read_feed(spark, sf001, BOOKING_FEED).count() // 50
