@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import lit_date, null_safe_differs
 from tarmac.operators.conform import flights_conform
+from tarmac.operators.events import deal_out
 from tarmac.sources.feeds import FLIGHT_FEED, Feed
 from tarmac.streaming.drops import BookingStream
 
@@ -124,15 +125,17 @@ class RescheduleStream(FlightWatch):
         listed = [k.select("flight_id", "drop", *SCHEDULE) for k in known if k is not None]
         moves = self._earlier("moves", batch_id)
         if listed:
-            rows = reduce(DataFrame.unionByName, listed)
-            latest = rows.groupBy("flight_id").agg(F.max_by(F.struct("drop", *SCHEDULE), "drop").alias("row"))
-            before = F.lag(F.struct(*SCHEDULE)).over(Window.partitionBy("flight_id").orderBy("drop"))
-            pairs = rows.withColumn("before", before).filter(F.col("before").isNotNull())
-            moved = pairs.filter(null_safe_differs([F.col(c) for c in SCHEDULE], [F.col(f"before.{c}") for c in SCHEDULE])).select(
+            by_drop = Window.partitionBy("flight_id").orderBy("drop")
+            rows = deal_out(reduce(DataFrame.unionByName, listed), "flight_id").select(
+                "*", F.lag(F.struct(*SCHEDULE)).over(by_drop).alias("before"), F.lead("drop").over(by_drop).isNull().alias("last"))
+            differs = null_safe_differs([F.col(c) for c in SCHEDULE], [F.col(f"before.{c}") for c in SCHEDULE])
+            rows = rows.withColumn("moved", F.col("before").isNotNull() & differs)
+            rows = self._keep(rows.filter("last or moved"), "compared", batch_id)
+            self._keep(rows.filter("last").select("flight_id", "drop", *SCHEDULE), self.state, batch_id)
+            moved = rows.filter("moved").select(
                 "flight_id", F.col("drop").alias("changed_on"),
                 *[F.col(source).alias(f"{age}_{c}") for c in SCHEDULE for age, source in (("old", f"before.{c}"), ("new", c))],
             )
-            self._keep(latest.select("flight_id", "row.*"), self.state, batch_id)
             moves = moved if moves is None else moves.unionByName(moved)
         if moves is None:
             self._keep(self.spark.createDataFrame([], self.output_schema), self.output, batch_id)
@@ -142,7 +145,8 @@ class RescheduleStream(FlightWatch):
         if booked is None:
             self._keep(self.spark.createDataFrame([], self.output_schema), self.output, batch_id)
             return
-        affected = booked.filter("passenger_id is not null").select("passenger_id", "flight_id", "booking_date", "drop").join(moves, "flight_id")
+        named = booked.filter("passenger_id is not null and flight_id is not null").select("passenger_id", "flight_id", "booking_date", "drop")
+        affected = deal_out(named, "flight_id", counted=booked).join(moves, "flight_id")
         arrived = affected.filter("booking_date < changed_on").groupBy("passenger_id", *moves.columns).agg(F.min("drop").alias("drop"))
         notices = arrived.withColumn("notified_on", F.greatest("changed_on", "drop")).filter(
             F.col("notified_on").between(lit_date(first), lit_date(last)) & (F.col("new_flight_date") >= F.col("notified_on")))

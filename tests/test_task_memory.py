@@ -15,7 +15,7 @@ from tarmac.plans.journeys import journey_demand
 from tarmac.plans.storage import TableStore
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.bronze import Bronze
-from tarmac.sources.feeds import BOOKING_FEED, SEAT_FEED, read_feed
+from tarmac.sources.feeds import BOOKING_FEED, FLIGHT_FEED, SEAT_FEED, read_feed
 from tarmac.streaming.drops import BookingStream, OverbookingStream
 from tarmac.streaming.flights import RescheduleStream, StalledFlightStream
 
@@ -137,3 +137,37 @@ def test_more_streamed_bookings_are_shared_by_more_tasks(spark, scratch_dir, mon
     stream.run(f"{scratch_dir}/checkpoint")
     assert seen[make.table] == [("booking_id", 41)]
     assert len(getattr(stream, result)().collect()) == (make is BookingStream)
+
+
+@pytest.mark.parametrize("make, table, keys, tasks, result, found", [
+    (RescheduleStream, "compared", "flight_id", 81, "raised", 40),
+    (RescheduleStream, "reschedule_notices", "flight_id", 41, "raised", 40),
+])
+def test_more_watched_flights_are_shared_by_more_tasks(spark, scratch_dir, monkeypatch, make, table, keys, tasks, result, found):
+    monkeypatch.setattr(events, "TASK_ROWS", 1)
+    seen, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        plan = self._df._jdf.queryExecution().executedPlan().toString()
+        shuffles = re.findall(r"hashpartitioning\(([^()]+), (\d+)\)", plan)
+        seen[path.rsplit("/", 2)[-2]] = {(re.sub(r"#\d+", "", key), int(n)) for key, n in shuffles}
+        return write(self, path, *args, **options)
+
+    def feed(kind, rows):
+        columns = ", ".join(["drop_date date", "file_name string", *[f"{c} string" for c in kind.columns]])
+        return spark.createDataFrame([(d, f"{kind.file_base}_{d}.csv", *values) for d, *values in rows], columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    first, later = date(2025, 9, 1), date(2025, 9, 8)
+    delivered = {
+        BOOKING_FEED: [(first, f"B{k}", "P1", f"F{k}", "A1", "Economy", "10.5", "EUR", "2025-09-01", "web") for k in range(40)],
+        FLIGHT_FEED: [(d, f"F{k}", "N1", "Air", "A1", "A2", "2025-10-01", at, "12:00", "Jet")
+                      for k in range(40) for d, at in ((first, "10:00"), (later, "11:00"))],
+        SEAT_FEED: [(first, f"F{k}", "Economy", "0") for k in range(40)],
+    }
+    bronze = Bronze(spark, f"{scratch_dir}/bronze")
+    bronze.land({f: feed(f, delivered[f]) for f in (BOOKING_FEED, *make.other_feeds)})
+    stream = make(spark, bronze, TableStore(spark, scratch_dir))
+    stream.run(f"{scratch_dir}/checkpoint")
+    assert seen[table] == {(keys, tasks)}
+    assert getattr(stream, result)().count() == found
