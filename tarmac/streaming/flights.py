@@ -64,7 +64,8 @@ class StalledFlightStream(FlightWatch):
     """One alert for each wait of ``quiet_days`` without a booking, while the flight is listed and has yet to depart.
 
     The state has a row per flight: the drop that first listed it, its latest booking date, and the last wait that
-    has raised an alert.  Bookings are counted per flight and drop before they meet it, so popular flights are no larger.
+    has raised an alert.  Bookings and listings are dealt out by flight to as many tasks as their number asks for; a
+    task keeps one row per flight and drop, so popular flights are no larger.
     """
 
     name = "stalled_flights"
@@ -83,25 +84,26 @@ class StalledFlightStream(FlightWatch):
         if (listings := self._listings(files)) is not None:
             events.append(listings.select("flight_id", "drop", *columns(F.col("drop"), F.col("flight_date"), no_date, no_date)))
         if (booked := self._new_bookings(files, previous)) is not None:
-            latest = booked.filter("flight_id is not null").groupBy("flight_id", "drop").agg(F.max("booking_date").alias("on"))
-            events.append(latest.select("flight_id", "drop", *columns(no_date, no_date, F.col("on"), no_date)))
-        known = ("listed_on", "booked_on", "alerted")
-        per_drop = reduce(DataFrame.unionByName, events).groupBy("flight_id", "drop").agg(
+            events.append(booked.filter("flight_id is not null").select("flight_id", "drop", *columns(no_date, no_date, F.col("booking_date"), no_date)))
+        per_drop = deal_out(reduce(DataFrame.unionByName, events), "flight_id").groupBy("flight_id", "drop").agg(
             F.min("listed_on").alias("listed_on"), *[F.max(c).alias(c) for c in ("flight_date", "booked_on", "alerted")])
-        so_far = Window.partitionBy("flight_id").orderBy("drop")
+        by_drop = Window.partitionBy("flight_id").orderBy("drop")
+        so_far = by_drop.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         reached = per_drop.select(
             "flight_id", "drop", "flight_date", F.min("listed_on").over(so_far).alias("listed_on"),
-            *[F.max(c).over(so_far).alias(c) for c in known[1:]],
+            *[F.max(c).over(so_far).alias(c) for c in ("booked_on", "alerted")], F.lead("drop").over(by_drop).isNull().alias("last"),
         ).withColumn("quiet_since", F.greatest("listed_on", "booked_on"))
         # only a listing of this batch has a flight date
         stalled = (F.col("flight_date") > F.col("drop")) & (F.datediff("drop", "quiet_since") >= self.quiet_days)
         fresh = stalled & ~F.coalesce(F.col("quiet_since") <= F.col("alerted"), F.lit(False))
         judged = reached.withColumn("fresh", F.when(fresh, F.col("quiet_since")))
-        self._keep(judged.groupBy("flight_id").agg(
-            F.min("listed_on").alias("listed_on"), F.max("booked_on").alias("booked_on"), F.greatest(F.max("alerted"), F.max("fresh")).alias("alerted"),
-        ), self.state, batch_id)
-        alerts = judged.filter("fresh is not null").groupBy("flight_id", "quiet_since").agg(F.min("drop").alias("alert_date"))
-        self._keep(alerts, self.output, batch_id)
+        # waits only get later, so the first drop to find one is the first to exceed those before it
+        before = F.max("fresh").over(by_drop.rowsBetween(Window.unboundedPreceding, -1))
+        found = judged.withColumn("before", before).withColumn("raised", F.col("fresh").isNotNull() & F.coalesce(F.col("fresh") > F.col("before"), F.lit(True)))
+        found = self._keep(found.filter("last or raised"), "watched", batch_id)
+        self._keep(found.filter("last").select(
+            "flight_id", "listed_on", "booked_on", F.greatest("alerted", "before", "fresh").alias("alerted")), self.state, batch_id)
+        self._keep(found.filter("raised").select("flight_id", "quiet_since", F.col("drop").alias("alert_date")), self.output, batch_id)
 
 
 class RescheduleStream(FlightWatch):
