@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import exact_amount, lit_date, money, run_timestamp, to_cents
 from tarmac.operators.conform import flights_conform, typed_bookings
-from tarmac.operators.events import BOOKING_VALUE_COLUMNS, first_receipt
+from tarmac.operators.events import BOOKING_VALUE_COLUMNS, deal_out, first_receipt
 from tarmac.operators.snapshot import merge_snapshot
 from tarmac.plans.storage import TableStore, unsorted_writes
 from tarmac.plans.warehouse import CURRENCY_RATES, FLIGHT_ATTRIBUTES, RATE_TYPE
@@ -252,23 +252,24 @@ class OverbookingStream(BookingStream):
 
     def apply_batch(self, batch_id: int, files: list[tuple], previous: date | None) -> None:
         of = lambda feed: [f for f in files if f[1].rsplit("/", 1)[-1].startswith(feed.file_base)]
-        none = F.lit(None).cast("struct<seats:bigint>")
+        columns = lambda n, told, seats: [n.cast("bigint").alias("n"), told.alias("told"), seats.cast("bigint").alias("seats")]
         earlier = [b for b, _, _ in self.applied() if b < batch_id]
         changes = []
         if earlier:
             state = self.spark.read.parquet(self._totals_dir("cabins", max(earlier)))
-            changes.append(state.select(*CABIN, lit_date(previous).alias("drop"), F.col("booked").alias("n"), "known"))
+            changes.append(state.select(*CABIN, lit_date(previous).alias("drop"), *columns(F.col("booked"), F.col("known").isNotNull(), F.col("known.seats"))))
         if of(self.feed):
             booked = self.take_in(of(self.feed), previous).filter("flight_id is not null and seat_class is not null")
-            changes.append(booked.groupBy(*CABIN, "drop").agg(F.count(F.lit(1)).alias("n")).withColumn("known", none))
+            changes.append(booked.select(*CABIN, "drop", *columns(F.lit(1), F.lit(False), F.lit(None))))
         if of(SEAT_FEED):
             seats = self.bronze.file_rows(SEAT_FEED, of(SEAT_FEED))
-            known = F.struct(F.col("seats").cast("bigint").alias("seats"))
-            changes.append(seats.select(*CABIN, F.col("drop_date").alias("drop"), F.lit(0).cast("bigint").alias("n"), known.alias("known")))
-        per_drop = reduce(DataFrame.unionByName, changes).groupBy(*CABIN, "drop").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+            changes.append(seats.select(*CABIN, F.col("drop_date").alias("drop"), *columns(F.lit(0), F.lit(True), F.col("seats"))))
+        per_drop = deal_out(reduce(DataFrame.unionByName, changes), *CABIN).groupBy(*CABIN, "drop").agg(
+            F.sum("n").alias("n"), F.max("told").alias("told"), F.max("seats").alias("seats"))
         so_far = Window.partitionBy(*CABIN).orderBy("drop")
+        known = F.when(F.col("told"), F.struct("seats"))  # a null told later replaces an earlier number
         after = per_drop.select(
-            *CABIN, "drop", F.sum("n").over(so_far).alias("booked"), F.last("known", ignorenulls=True).over(so_far).alias("known")
+            *CABIN, "drop", F.sum("n").over(so_far).alias("booked"), F.last(known, ignorenulls=True).over(so_far).alias("known")
         )
         cabins = after.groupBy(*CABIN).agg(
             F.max("booked").alias("booked"),

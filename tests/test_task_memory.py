@@ -143,6 +143,7 @@ def test_more_streamed_bookings_are_shared_by_more_tasks(spark, scratch_dir, mon
     (RescheduleStream, "compared", "flight_id", 81, "raised", 40),
     (RescheduleStream, "reschedule_notices", "flight_id", 41, "raised", 40),
     (StalledFlightStream, "watched", "flight_id", 121, "raised", 40),
+    (OverbookingStream, "cabins", "flight_id, seat_class", 81, "alerts", 40),
 ])
 def test_more_watched_flights_are_shared_by_more_tasks(spark, scratch_dir, monkeypatch, make, table, keys, tasks, result, found):
     monkeypatch.setattr(events, "TASK_ROWS", 1)
